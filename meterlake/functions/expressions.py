@@ -17,8 +17,22 @@ _EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _SPLITTER = 134217729.0
 
 
-def cents_half_away(x: Column) -> Column:
-    """Whole cents of a double, rounded half away from zero on its exact value.
+def _cents_sql(x: str) -> str:
+    """SQL text of :func:`cents_half_away` for the column reference ``x``."""
+    a = f"abs({x})"
+    p = f"({a} * 100D)"
+    c = f"({a} * {_SPLITTER}D)"
+    hi = f"({c} - ({c} - {a}))"
+    lo = f"({a} - {hi})"
+    err = f"((({hi} * 100D) - {p}) + ({lo} * 100D))"
+    whole = f"CAST(floor({p}) AS DOUBLE)"
+    up = f"CASE WHEN (({p} - {whole}) - 0.5D) >= -{err} THEN 1D ELSE 0D END"
+    return f"(CASE WHEN {x} < 0 THEN -1D ELSE 1D END * ({whole} + {up}))"
+
+
+def cents_half_away(x: str) -> Column:
+    """Whole cents of the double column ``x``, rounded half away from zero on
+    its exact value.
 
     ``x * 100`` in floating point may land exactly on a half when the true
     product is just below it (1.115 is really 1.11499999...).  The rounding
@@ -26,25 +40,26 @@ def cents_half_away(x: Column) -> Column:
     (splitting x into two 26-bit halves), and the decision is taken on
     ``fraction + error``.  Returns a double holding an integer, or null.
     """
-    ax = F.abs(x)
-    p = ax * F.lit(100.0)
-    c = ax * F.lit(_SPLITTER)
-    hi = c - (c - ax)
-    lo = ax - hi
-    err = (hi * F.lit(100.0) - p) + lo * F.lit(100.0)
-    whole = F.floor(p).cast("double")
-    frac = p - whole
-    rounded = F.when((frac - F.lit(0.5)) >= -err, whole + F.lit(1.0)).otherwise(whole)
-    return F.when(x < 0, -rounded).otherwise(rounded)
-
-
-def to_money(x: Column, name: str) -> Column:
-    """A raw double as ``decimal(8,2)``; NaN, infinity or overflow fail the job."""
-    bad = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
-    cents = F.when(
-        bad, F.raise_error(F.concat(F.lit(f"{name} is not a finite number: "), x.cast("string")))
-    ).otherwise(cents_half_away(x))
-    return (cents.cast("decimal(18,0)") / F.lit(100)).cast("decimal(8,2)")
+    return F.expr(_cents_sql(_quote(x)))
+
+
+def to_money(x: str, name: str | None = None) -> Column:
+    """The double column ``x`` as ``decimal(8,2)``, rounded exactly.
+
+    NaN, infinity or a value too large for ``decimal(8,2)`` fail the job.
+    Built as one SQL expression so that the plan stays small.
+    """
+    q = _quote(x)
+    label = (name or x).replace("'", "")
+    return F.expr(
+        f"CAST(CASE WHEN isnan({q}) OR abs({q}) = double('Infinity') "
+        f"THEN raise_error(concat('{label} is not a finite number: ', CAST({q} AS STRING))) "
+        f"ELSE {_cents_sql(q)} / 100D END AS DECIMAL(8,2))"
+    )
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def double_key_text(x: Column) -> Column:

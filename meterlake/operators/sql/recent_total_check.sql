@@ -1,0 +1,6 @@
+-- Recent reconciled rows whose calculated total differs from a fresh sum.
+SELECT trip_id, calculated_total_amount, expected_total_amount FROM (
+    SELECT trip_id, calculated_total_amount,
+           CAST(coalesce(fare_amount, 0) + coalesce(extra_charges, 0) + coalesce(tax_amount, 0) + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0) + coalesce(airport_fee, 0) + coalesce(cbd_congestion_fee, 0) AS DECIMAL(8,2)) AS expected_total_amount
+    FROM (SELECT * FROM reconciled WHERE CAST(meter_on AS DATE) >= (SELECT max(CAST(meter_on AS DATE)) FROM reconciled) - INTERVAL 35 DAY)
+) WHERE calculated_total_amount IS DISTINCT FROM expected_total_amount

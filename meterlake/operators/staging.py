@@ -43,7 +43,7 @@ def stage_trips(raw: DataFrame) -> DataFrame:
     for raw_name, staged, dtype in STAGED_COLUMNS:
         c = F.col(raw_name)
         if dtype == "decimal(8,2)":
-            cols.append(to_money(c, raw_name).alias(staged))
+            cols.append(to_money(raw_name).alias(staged))
         else:
             cols.append(c.cast(dtype).alias(staged))
     return raw.select(*cols)

@@ -15,6 +15,10 @@ from meterlake.sources.lookups import read_code_table, read_zones
 from meterlake.sources.trips import read_raw_trips
 
 
+# The input tables, as named in the input folder.
+INPUT_TABLES = ["yellow_trips", "taxi_zones", "meter_vendors", "rate_codes", "payment_types", "store_flags"]
+
+
 @dataclass(frozen=True)
 class TripInputs:
     """Raw trips, the zone lookup and the four code tables."""

@@ -1,31 +1,212 @@
-"""The stored trip tables: cleaned trips and the fact, keyed by ``trip_id``."""
+"""The stored trip tables (cleaned trips and the fact, keyed by ``trip_id``)
+and the loads that keep them current.
+
+Both tables live in a :class:`~meterlake.sources.storage.VersionedTable`
+under one folder.  The incremental load follows the monthly schedule: for each
+landed file, the cleaned table takes the raw rows inside a 35-day lookback
+from its own latest pickup and upserts them by key; then the fact takes the
+cleaned rows inside a lookback from the fact's own latest pickup, flags and
+labels them, and upserts them.  A full refresh rebuilds both tables from every
+raw row.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-from meterlake.schemas import FACT_COLUMNS, RECONCILED_NAMES
+from meterlake.operators.cleaning import clean_trips
+from meterlake.operators.dimensions import lookup_sizes
+from meterlake.operators.enrichment import build_fact
+from meterlake.operators.flagging import flag_trips
+from meterlake.operators.staging import reconciled_trips
+from meterlake.plans.inputs import TripInputs
+from meterlake.schemas import CLEANED_SCHEMA, FACT_SCHEMA
 from meterlake.sources.storage import VersionedTable, new_workspace
 
+LOOKBACK_DAYS = 35
+
+
+def lookback_bound(latest: dt.datetime | None, days: int = LOOKBACK_DAYS) -> dt.datetime | None:
+    """First pickup instant inside the lookback window.
+
+    A row is taken when its pickup *date*, as midnight, is at or after
+    ``latest - days`` (an instant, not truncated).  That is the same as a
+    pickup at or after the next midnight on or after that instant, a plain
+    timestamp bound that reaches the Parquet scan.
+    """
+    if latest is None:
+        return None
+    start = latest - dt.timedelta(days=days)
+    midnight = dt.datetime.combine(start.date(), dt.time())
+    return midnight if midnight == start else midnight + dt.timedelta(days=1)
+
+
+@dataclass
+class TripStore:
+    """The cleaned and fact tables under one folder."""
+
+    spark: SparkSession
+    root: str
+
+    @property
+    def cleaned(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/cleaned_trips", CLEANED_SCHEMA, "meter_on")
+
+    @property
+    def fact(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/trip_fact", FACT_SCHEMA, "meter_on")
+
+
+def new_store(spark: SparkSession, name: str = "trip-tables") -> TripStore:
+    return TripStore(spark, new_workspace(spark, name))
+
+
+def _fact_builder(inputs: TripInputs) -> Callable[[DataFrame], DataFrame]:
+    sizes = lookup_sizes(
+        {
+            "meter_vendors": inputs.vendors,
+            "rate_codes": inputs.rate_codes,
+            "payment_types": inputs.payment_types,
+            "store_flags": inputs.store_flags,
+            "zones": inputs.raw_zones,
+        }
+    )
+    return lambda flagged: build_fact(
+        flagged,
+        inputs.zones,
+        inputs.vendors,
+        inputs.rate_codes,
+        inputs.payment_types,
+        inputs.store_flags,
+        sizes,
+    )
+
+
+def _months(props: dict) -> list[str]:
+    return list(props.get("loaded_months", []))
+
+
+def load_cleaned_month(
+    store: TripStore, raw: DataFrame, month: dt.date, lookback_days: int = LOOKBACK_DAYS, hook=None
+) -> dt.datetime | None:
+    """One incremental run of the cleaned table for the file of ``month``.
+
+    Sees every raw row landed up to that file.  An absent or empty table takes
+    them all; otherwise only rows inside the lookback from the table's latest
+    pickup.  The batch is cleaned and deduplicated, then upserted by
+    ``trip_id`` (matching keys deleted, batch inserted).  Returns the window
+    start used (None for a first load).
+    """
+    table = store.cleaned
+    rows = raw.where(F.col("file_month") <= F.lit(month))
+    latest = table.max_value("meter_on")
+    window_start = None if latest is None else latest - dt.timedelta(days=lookback_days)
+    bound = lookback_bound(latest, lookback_days)
+    if bound is not None:
+        rows = rows.where(F.col("tpep_pickup_datetime") >= F.lit(bound).cast("timestamp_ntz"))
+    batch = clean_trips(reconciled_trips(rows))
+    props = table.properties()
+    runs = dict(props.get("window_starts", {}))
+    runs[month.isoformat()] = None if window_start is None else window_start.isoformat()
+    table.upsert(
+        batch,
+        ["trip_id"],
+        properties={
+            "loaded_months": sorted(set(_months(props)) | {month.isoformat()}),
+            "window_starts": runs,
+        },
+        hook=hook,
+    )
+    return window_start
+
+
+def load_fact_month(
+    store: TripStore,
+    month: dt.date,
+    fact_of: Callable[[DataFrame], DataFrame],
+    lookback_days: int = LOOKBACK_DAYS,
+    hook=None,
+) -> None:
+    """One incremental run of the fact after the cleaned run of ``month``.
+
+    Takes the cleaned rows inside the lookback from the fact's own latest
+    pickup (all of them for an empty fact), flags them and labels them, and
+    upserts by ``trip_id``.  Flags only depend on rows with the same pickup
+    time, so flagging the window alone equals flagging the whole table and
+    keeping the window.
+    """
+    table = store.fact
+    bound = lookback_bound(table.max_value("meter_on"), lookback_days)
+    if bound is None:
+        cleaned = store.cleaned.read()
+    else:
+        cleaned = store.cleaned.read(since=bound.date()).where(
+            F.col("meter_on") >= F.lit(bound).cast("timestamp_ntz")
+        )
+    fact = fact_of(flag_trips(cleaned))
+    months = sorted(set(_months(table.properties())) | {month.isoformat()})
+    table.upsert(fact, ["trip_id"], properties={"loaded_months": months}, hook=hook)
+
+
+def landed_months(raw: DataFrame) -> list[dt.date]:
+    from meterlake.sources.trips import landed_months as _landed
+
+    return _landed(raw)
+
+
+def load_incremental(
+    store: TripStore,
+    inputs: TripInputs,
+    with_fact: bool = True,
+    lookback_days: int = LOOKBACK_DAYS,
+    hook=None,
+) -> TripStore:
+    """Run the monthly loads for every landed file not yet loaded, in order.
 
+    Months already recorded as loaded are skipped, so starting again after a
+    stop resumes where the last completed step left off.  ``hook(step)`` is
+    called between steps ("cleaned:<month>", "fact:<month>") and inside the
+    writes; raising from it stops the load there.
+    """
+    fact_of = _fact_builder(inputs) if with_fact else None
+    for month in landed_months(inputs.raw):
+        key = month.isoformat()
+        if key not in _months(store.cleaned.properties()):
+            _call(hook, f"cleaned:{key}")
+            load_cleaned_month(store, inputs.raw, month, lookback_days, _scoped(hook, f"cleaned:{key}"))
+        if with_fact and key not in _months(store.fact.properties()):
+            _call(hook, f"fact:{key}")
+            load_fact_month(store, month, fact_of, lookback_days, _scoped(hook, f"fact:{key}"))
+    return store
 
-def _schema_of(df: DataFrame, names: list[str]) -> T.StructType:
-    fields = {f.name: f for f in df.schema.fields}
-    return T.StructType([T.StructField(n, fields[n].dataType, True) for n in names])
 
+def full_refresh(store: TripStore, inputs: TripInputs) -> TripStore:
+    """Rebuild both tables from every raw row, with no lookback, replacing them.
 
-def cleaned_table(spark: SparkSession, path: str, like: DataFrame) -> VersionedTable:
-    return VersionedTable(spark, path, _schema_of(like, RECONCILED_NAMES), date_of="meter_on")
+    The fact is built from the stored cleaned table, which cuts the lineage
+    between the two writes.
+    """
+    months = [m.isoformat() for m in landed_months(inputs.raw)]
+    store.cleaned.overwrite(
+        clean_trips(reconciled_trips(inputs.raw)),
+        properties={"loaded_months": months, "window_starts": {}},
+    )
+    fact_of = _fact_builder(inputs)
+    store.fact.overwrite(fact_of(flag_trips(store.cleaned.read())), properties={"loaded_months": months})
+    return store
 
 
-def fact_table(spark: SparkSession, path: str, like: DataFrame) -> VersionedTable:
-    return VersionedTable(spark, path, _schema_of(like, FACT_COLUMNS), date_of="meter_on")
+def _call(hook, step: str) -> None:
+    if hook is not None:
+        hook(step)
 
 
-def store_fact(spark: SparkSession, fact: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``fact`` as a new stored fact table and return the stored rows."""
-    target = path or f"{new_workspace(spark, 'fact')}/fact"
-    table = fact_table(spark, target, fact)
-    table.overwrite(fact)
-    return table.read()
+def _scoped(hook, prefix: str):
+    if hook is None:
+        return None
+    return lambda step: hook(f"{prefix}:{step}")

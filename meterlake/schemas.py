@@ -153,3 +153,42 @@ AUDIT_KEYS = [
     "payment_type",
     "payment_type_description",
 ]
+
+_MONEY = T.DecimalType(8, 2)
+_TYPES = {
+    "trip_id": T.StringType(),
+    "vendor_id": T.ShortType(),
+    "meter_on": T.TimestampNTZType(),
+    "meter_off": T.TimestampNTZType(),
+    "passenger_count": T.ShortType(),
+    "trip_distance": _MONEY,
+    "rate_code_id": T.ShortType(),
+    "stored_flag": T.StringType(),
+    "meter_on_zone_id": T.ShortType(),
+    "meter_off_zone_id": T.ShortType(),
+    "payment_type": T.ShortType(),
+    **{c: _MONEY for c in COMPONENTS},
+    "total_amount": _MONEY,
+    "calculated_total_amount": _MONEY,
+    "payment_discrepancy": T.DecimalType(9, 2),
+    "is_suspicious": T.BooleanType(),
+    "is_returned": T.BooleanType(),
+    "vendor_name": T.StringType(),
+    "duration_time": T.DayTimeIntervalType(0, 3),
+    "average_speed": T.DoubleType(),
+    "pickup_borough": T.StringType(),
+    "pickup_zone": T.StringType(),
+    "pickup_service_zone": T.StringType(),
+    "pickup_zone_status": T.StringType(),
+    "dropoff_borough": T.StringType(),
+    "dropoff_zone": T.StringType(),
+    "dropoff_service_zone": T.StringType(),
+    "dropoff_zone_status": T.StringType(),
+    "rate_code_description": T.StringType(),
+    "payment_type_description": T.StringType(),
+    "stored_flag_description": T.StringType(),
+}
+
+# Stored table schemas (all columns nullable, as Parquet reads them back).
+CLEANED_SCHEMA = T.StructType([T.StructField(n, _TYPES[n]) for n in RECONCILED_NAMES])
+FACT_SCHEMA = T.StructType([T.StructField(n, _TYPES[n]) for n in FACT_COLUMNS])

@@ -144,8 +144,10 @@ class VersionedTable:
     def read(self, since: dt.date | None = None, dates: Sequence[str] | None = None) -> DataFrame:
         """Current rows, optionally only partitions on or after ``since``.
 
-        Partition choice happens here, before the scan, like partition
-        pruning; finer filters still reach Parquet as pushed filters.
+        Each run directory is read once, with a filter on its date partition
+        column that Spark turns into partition pruning, so only the current
+        partitions are listed and scanned; finer filters still reach Parquet
+        as pushed filters.
         """
         parts = self.partitions()
         keys = sorted(parts)
@@ -156,8 +158,20 @@ class VersionedTable:
             keys = [k for k in keys if k in wanted]
         if not keys:
             return self.spark.createDataFrame([], self.schema)
-        paths = [parts[k] for k in keys]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        by_root: dict[str, list[str]] = {}
+        for k in keys:
+            by_root.setdefault(parts[k], []).append(k)
+        with_part = T.StructType([*self.schema.fields, T.StructField(_PART, T.StringType())])
+        out = None
+        for root, owned in sorted(by_root.items()):
+            part = (
+                self.spark.read.schema(with_part)
+                .parquet(root)
+                .where(F.col(_PART).isin(owned))
+                .select(*self.schema.fieldNames())
+            )
+            out = part if out is None else out.unionByName(part)
+        return out
 
     def latest_date(self) -> dt.date | None:
         keys = sorted(self.partitions())
@@ -193,7 +207,9 @@ class VersionedTable:
         dates = sorted(
             n.split("=", 1)[1] for n in self._fs.list_names(target) if n.startswith(f"{_PART}=")
         )
-        staged = self.spark.read.schema(self.schema).parquet(target) if dates else None
+        staged = (
+            self.spark.read.parquet(target).select(*self.schema.fieldNames()) if dates else None
+        )
         return staged, dates
 
     def _write_partitions(self, df: DataFrame, run_dir: str) -> dict[str, str]:
@@ -207,9 +223,7 @@ class VersionedTable:
             .parquet(target)
         )
         return {
-            n.split("=", 1)[1]: f"{target}/{n}"
-            for n in self._fs.list_names(target)
-            if n.startswith(f"{_PART}=")
+            n.split("=", 1)[1]: target for n in self._fs.list_names(target) if n.startswith(f"{_PART}=")
         }
 
     def _commit(self, partitions: dict[str, str], properties: dict, expected_version: int) -> int:
