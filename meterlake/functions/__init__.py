@@ -3,6 +3,7 @@
 from meterlake.functions.expressions import (
     cents_half_away,
     double_key_text,
+    hour_start,
     int_div,
     iso_day_of_week,
     iso_year_week,
@@ -16,6 +17,7 @@ from meterlake.functions.expressions import (
 __all__ = [
     "cents_half_away",
     "double_key_text",
+    "hour_start",
     "int_div",
     "iso_day_of_week",
     "iso_year_week",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH = "1970-01-01 00:00:00"
 # 2**27 + 1: Veltkamp's constant that splits a double into two 26-bit halves.
 _SPLITTER = 134217729.0
 
@@ -88,7 +88,8 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
     Both sides are measured from a zoneless epoch, so 00.9s to 01.1s counts as
     one second and no session time zone or daylight-saving change applies.
     """
-    return F.timestamp_diff("SECOND", _EPOCH, end) - F.timestamp_diff("SECOND", _EPOCH, start)
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, end) - F.timestamp_diff("SECOND", epoch, start)
 
 
 def month_start(ts: Column) -> Column:
@@ -135,3 +136,13 @@ def ratio_half_away(numerator: Column, denominator: Column, places: int) -> Colu
 def mean_half_away(total: Column, count: Column, places: int = 2) -> Column:
     """Exact mean ``total / count`` rounded half away from zero; null when count is 0."""
     return ratio_half_away(total, count, places)
+
+
+def hour_start(ts: Column) -> Column:
+    """The zoneless timestamp truncated to its hour.
+
+    Spark's ``date_trunc`` returns a zoned timestamp and would shift wall-clock
+    times that fall in a daylight-saving gap of the session time zone, so the
+    hour is cut from the wall-clock text instead.
+    """
+    return F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")

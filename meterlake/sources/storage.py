@@ -112,6 +112,8 @@ class VersionedTable:
         self.schema = schema
         self.date_of = date_of
         self._fs = _FileSystem(spark, self.path)
+        # Dates (yyyy-MM-dd) whose partitions the last write replaced.
+        self.touched_dates: list[str] = []
 
     # ------------------------------------------------------------------ state
     def _manifest_dir(self) -> str:
@@ -262,6 +264,7 @@ class VersionedTable:
         _call(hook, "written")
         parts = {**self.partitions(), **new_parts}
         props = {**self.properties(), **(properties or {})}
+        self.touched_dates = sorted(new_parts)
         return self._commit(parts, props, expected)
 
     def upsert(
@@ -284,6 +287,7 @@ class VersionedTable:
         expected = self.version()
         run_dir = self._run_dir()
         staged, dates = self._stage(batch, run_dir, "batch")
+        self.touched_dates = dates
         _call(hook, "staged")
         if staged is None:
             props = {**self.properties(), **(properties or {})}
