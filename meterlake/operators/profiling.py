@@ -30,12 +30,19 @@ def file_batch_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_trips_by_zone_day(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct trip keys per pickup date and pickup zone (HyperLogLog++)."""
+def approx_distinct_trips_by_zone_day(staged: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct trip keys per pickup date and pickup zone.
+
+    Uses the DataSketches HLL aggregate: a group keeps a list of hashed
+    coupons while it is small (practically exact) and becomes a fixed-size
+    sketch (relative standard error about 0.8% at ``lg_config_k`` 14) when it
+    grows, so only small sketches are shuffled however busy a zone is.
+    """
     return (
         staged.where(F.col("meter_on").isNotNull())
         .groupBy(F.to_date("meter_on").alias("date"), "meter_on_zone_id")
-        .agg(F.approx_count_distinct("trip_id", rsd).cast("double").alias("approx_trips"))
+        .agg(F.hll_sketch_agg("trip_id", lg_config_k).alias("_sketch"))
+        .select("date", "meter_on_zone_id", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_trips"))
     )
 
 
