@@ -3,6 +3,7 @@
 from meterlake.functions.expressions import (
     cents_half_away,
     double_key_text,
+    finite_or_fail,
     hour_start,
     int_div,
     iso_day_of_week,
@@ -17,6 +18,7 @@ from meterlake.functions.expressions import (
 __all__ = [
     "cents_half_away",
     "double_key_text",
+    "finite_or_fail",
     "hour_start",
     "int_div",
     "iso_day_of_week",

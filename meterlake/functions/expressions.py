@@ -43,18 +43,27 @@ def cents_half_away(x: str) -> Column:
     return F.expr(_cents_sql(_quote(x)))
 
 
-def to_money(x: str, name: str | None = None) -> Column:
+def to_money(x: str) -> Column:
     """The double column ``x`` as ``decimal(8,2)``, rounded exactly.
 
-    NaN, infinity or a value too large for ``decimal(8,2)`` fail the job.
-    Built as one SQL expression so that the plan stays small.
+    A value too large for ``decimal(8,2)`` fails the job (ANSI cast).  NaN and
+    infinity would silently become null here; :func:`finite_or_fail` rejects
+    them first.  Built as one SQL expression so that the plan stays small.
     """
-    q = _quote(x)
-    label = (name or x).replace("'", "")
+    return F.expr(f"CAST({_cents_sql(_quote(x))} / 100D AS DECIMAL(8,2))")
+
+
+def finite_or_fail(columns: list[str]) -> Column:
+    """A filter condition that is true for every row whose ``columns`` hold no
+    NaN or infinity, and fails the job on the first row that does.
+
+    One check per row for all columns keeps the generated code small.
+    """
+    bad = " OR ".join(f"isnan({_quote(c)}) OR abs({_quote(c)}) = double('Infinity')" for c in columns)
+    names = ", ".join(columns)
     return F.expr(
-        f"CAST(CASE WHEN isnan({q}) OR abs({q}) = double('Infinity') "
-        f"THEN raise_error(concat('{label} is not a finite number: ', CAST({q} AS STRING))) "
-        f"ELSE {_cents_sql(q)} / 100D END AS DECIMAL(8,2))"
+        f"CASE WHEN {bad} THEN raise_error('a money or distance value is not a finite number in: {names}') "
+        f"ELSE true END"
     )
 
 

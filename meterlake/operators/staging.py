@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import double_key_text, to_money
+from meterlake.functions import double_key_text, finite_or_fail, to_money
 from meterlake.schemas import COMPONENTS, STAGED_COLUMNS, TRIP_KEY_SOURCE
 
 
@@ -39,6 +39,7 @@ def stage_trips(raw: DataFrame) -> DataFrame:
     ``decimal(8,2)``, rounded half away from zero on the exact double; a value
     that does not fit fails the job (ANSI casts).
     """
+    money = [raw_name for raw_name, _, dtype in STAGED_COLUMNS if dtype == "decimal(8,2)"]
     cols = [trip_key(raw).alias("trip_id")]
     for raw_name, staged, dtype in STAGED_COLUMNS:
         c = F.col(raw_name)
@@ -46,7 +47,7 @@ def stage_trips(raw: DataFrame) -> DataFrame:
             cols.append(to_money(raw_name).alias(staged))
         else:
             cols.append(c.cast(dtype).alias(staged))
-    return raw.select(*cols)
+    return raw.where(finite_or_fail(money)).select(*cols)
 
 
 def calculated_total(df: DataFrame) -> Column:

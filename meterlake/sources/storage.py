@@ -94,6 +94,14 @@ class _FileSystem:
         self.fs.delete(self.path(p), True)
 
 
+def total_bytes(spark: SparkSession, files: Sequence[str]) -> int:
+    """Total size of the given files (a metadata call per file, no reads)."""
+    if not files:
+        return 0
+    fs = _FileSystem(spark, files[0])
+    return sum(int(fs.fs.getFileStatus(fs.path(f)).getLen()) for f in files)
+
+
 class StepStop(RuntimeError):
     """Raised by a step hook to stop a load part way (used to rehearse restarts)."""
 

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from meterlake.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
 
 
+# Inputs up to this size may be spread over all cores with a round-robin
+# shuffle; larger inputs already arrive in many splits.
+SMALL_INPUT_BYTES = 1 << 30
+
+
 def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     """Read trip Parquet with the fixed 21-column raw schema.
 
@@ -17,7 +22,28 @@ def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     nullable, and a file written before the CBD fee existed simply yields a
     null ``cbd_congestion_fee``.
     """
-    return spark.read.schema(RAW_TRIP_SCHEMA).parquet(path).select(*RAW_TRIP_COLUMNS)
+    df = spark.read.schema(RAW_TRIP_SCHEMA).parquet(path).select(*RAW_TRIP_COLUMNS)
+    return spread_small_input(spark, df)
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame, max_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+    """Spread a small scan over all cores.
+
+    Parquet splits by row group, so a small file written as one row group is
+    read by a single task and every per-row step before the first shuffle
+    runs on one core.  When the files total at most ``max_bytes`` and the scan
+    has fewer splits than the cluster has cores, a round-robin repartition
+    (a shuffle of at most ``max_bytes``) spreads the rows; large inputs are
+    left as they are.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    from meterlake.sources.storage import total_bytes
+
+    if total_bytes(spark, df.inputFiles()) > max_bytes:
+        return df
+    return df.repartition(cores)
 
 
 def landed_months(raw: DataFrame) -> list[dt.date]:
