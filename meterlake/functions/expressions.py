@@ -13,32 +13,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "1970-01-01 00:00:00"
-# 2**27 + 1: Veltkamp's constant that splits a double into two 26-bit halves.
-_SPLITTER = 134217729.0
-
 
 def _cents_sql(x: str) -> str:
     """SQL text of :func:`cents_half_away` for the column reference ``x``."""
     a = f"abs({x})"
     p = f"({a} * 100D)"
-    c = f"({a} * {_SPLITTER}D)"
-    hi = f"({c} - ({c} - {a}))"
-    lo = f"({a} - {hi})"
-    err = f"((({hi} * 100D) - {p}) + ({lo} * 100D))"
-    whole = f"CAST(floor({p}) AS DOUBLE)"
-    up = f"CASE WHEN (({p} - {whole}) - 0.5D) >= -{err} THEN 1D ELSE 0D END"
-    return f"(CASE WHEN {x} < 0 THEN -1D ELSE 1D END * ({whole} + {up}))"
+    whole = f"floor({p})"
+    # Only reached when x * 100 lands exactly on a half: the exact error of
+    # that product (fused multiply-add) tells whether the true value is below.
+    tie = f"CASE WHEN CAST(reflect('java.lang.Math', 'fma', {a}, 100D, -{p}) AS DOUBLE) < 0D THEN 0 ELSE 1 END"
+    up = f"CASE WHEN {p} - {whole} > 0.5D THEN 1 WHEN {p} - {whole} < 0.5D THEN 0 ELSE {tie} END"
+    return f"(signum({x}) * ({whole} + {up}))"
 
 
 def cents_half_away(x: str) -> Column:
     """Whole cents of the double column ``x``, rounded half away from zero on
     its exact value.
 
-    ``x * 100`` in floating point may land exactly on a half when the true
-    product is just below it (1.115 is really 1.11499999...).  The rounding
-    error of the product is recovered exactly with Dekker's two-product
-    (splitting x into two 26-bit halves), and the decision is taken on
-    ``fraction + error``.  Returns a double holding an integer, or null.
+    The product ``|x| * 100`` in floating point is off from the true product
+    by less than half a unit in its last place, so whenever its fraction is
+    not exactly one half it already tells the right direction.  When it is
+    exactly one half, the product may have been rounded onto the half from
+    just below (1.115 is really 1.11499999...), and the exact rounding error,
+    recovered with a fused multiply-add, decides.  The expression stays small,
+    which keeps whole-stage generated code within what the JIT compiles.
+    Returns a double holding an integer, or null.
     """
     return F.expr(_cents_sql(_quote(x)))
 

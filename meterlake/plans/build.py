@@ -138,7 +138,7 @@ def monthly_build_run(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "monthly-build")
     store = TripStore(spark, f"{work}/tables")
     summary = None
-    for month in landed_months(source.raw):
+    for month in landed_months(source.files):
         summary = run_month(spark, month, source, f"{work}/raw/yellow_trips", store)
     if summary is None:
         return spark.createDataFrame([], "relation string, check_name string, failures bigint, status string, file_month date")

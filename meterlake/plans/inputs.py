@@ -12,7 +12,7 @@ from meterlake.operators.flagging import flag_trips
 from meterlake.operators.staging import reconciled_trips
 from meterlake.operators.zones import load_zone_lookup
 from meterlake.sources.lookups import read_code_table, read_zones
-from meterlake.sources.trips import read_raw_trips
+from meterlake.sources.trips import scan_raw_trips, spread_small_input
 
 
 # The input tables, as named in the input folder.
@@ -29,6 +29,12 @@ class TripInputs:
     rate_codes: DataFrame
     payment_types: DataFrame
     store_flags: DataFrame
+    # The raw rows as scanned, for questions about the files themselves.
+    raw_scan: DataFrame | None = None
+
+    @property
+    def files(self) -> DataFrame:
+        return self.raw_scan if self.raw_scan is not None else self.raw
 
     @property
     def zones(self) -> DataFrame:
@@ -43,13 +49,15 @@ class TripInputs:
 def read_inputs(spark: SparkSession, data_dir: str) -> TripInputs:
     """Read ``yellow_trips``, ``taxi_zones`` and the code tables from ``data_dir``."""
     d = data_dir.rstrip("/")
+    scan = scan_raw_trips(spark, f"{d}/yellow_trips.parquet")
     return TripInputs(
-        raw=read_raw_trips(spark, f"{d}/yellow_trips.parquet"),
+        raw=spread_small_input(spark, scan),
         raw_zones=read_zones(spark, f"{d}/taxi_zones.parquet"),
         vendors=read_code_table(spark, f"{d}/meter_vendors.parquet", "meter_vendors"),
         rate_codes=read_code_table(spark, f"{d}/rate_codes.parquet", "rate_codes"),
         payment_types=read_code_table(spark, f"{d}/payment_types.parquet", "payment_types"),
         store_flags=read_code_table(spark, f"{d}/store_flags.parquet", "store_flags"),
+        raw_scan=scan,
     )
 
 

@@ -174,7 +174,7 @@ def load_incremental(
     writes; raising from it stops the load there.
     """
     fact_of = _fact_builder(inputs) if with_fact else None
-    for month in landed_months(inputs.raw):
+    for month in landed_months(inputs.files):
         key = month.isoformat()
         if key not in _months(store.cleaned.properties()):
             _call(hook, f"cleaned:{key}")
@@ -191,7 +191,7 @@ def full_refresh(store: TripStore, inputs: TripInputs) -> TripStore:
     The fact is built from the stored cleaned table, which cuts the lineage
     between the two writes.
     """
-    months = [m.isoformat() for m in landed_months(inputs.raw)]
+    months = [m.isoformat() for m in landed_months(inputs.files)]
     store.cleaned.overwrite(
         clean_trips(reconciled_trips(inputs.raw)),
         properties={"loaded_months": months, "window_starts": {}},

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
+from meterlake.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TRIP_KEY_SOURCE
 
 
 # Inputs up to this size may be spread over all cores with a round-robin
@@ -22,8 +22,12 @@ def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     nullable, and a file written before the CBD fee existed simply yields a
     null ``cbd_congestion_fee``.
     """
-    df = spark.read.schema(RAW_TRIP_SCHEMA).parquet(path).select(*RAW_TRIP_COLUMNS)
-    return spread_small_input(spark, df)
+    return spread_small_input(spark, scan_raw_trips(spark, path))
+
+
+def scan_raw_trips(spark: SparkSession, path: str) -> DataFrame:
+    """The plain scan of trip Parquet with the raw schema (no redistribution)."""
+    return spark.read.schema(RAW_TRIP_SCHEMA).parquet(path).select(*RAW_TRIP_COLUMNS)
 
 
 def spread_small_input(spark: SparkSession, df: DataFrame, max_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
@@ -32,9 +36,9 @@ def spread_small_input(spark: SparkSession, df: DataFrame, max_bytes: int = SMAL
     Parquet splits by row group, so a small file written as one row group is
     read by a single task and every per-row step before the first shuffle
     runs on one core.  When the files total at most ``max_bytes`` and the scan
-    has fewer splits than the cluster has cores, a round-robin repartition
-    (a shuffle of at most ``max_bytes``) spreads the rows; large inputs are
-    left as they are.
+    has fewer splits than the cluster has cores, a hash repartition on the
+    trip-key columns (a shuffle of at most ``max_bytes``) spreads the rows and
+    puts copies of a trip together; large inputs are left as they are.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
@@ -43,7 +47,7 @@ def spread_small_input(spark: SparkSession, df: DataFrame, max_bytes: int = SMAL
 
     if total_bytes(spark, df.inputFiles()) > max_bytes:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *[c for c in TRIP_KEY_SOURCE if c in df.columns])
 
 
 def landed_months(raw: DataFrame) -> list[dt.date]:
