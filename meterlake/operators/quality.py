@@ -207,7 +207,7 @@ def raw_trip_not_null_check(raw: DataFrame, source_columns: Sequence[str]) -> Da
     )
 
 
-def _tagged_codes(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+def tagged_codes(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One (column_name, value) entry per raw row and listed column, value as text."""
     entries = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
@@ -259,7 +259,7 @@ def raw_trip_relationship_check(raw: DataFrame, parents: dict[str, tuple[DataFra
     are reduced to distinct (column, code) counts before the anti-join.
     """
     codes = (
-        _tagged_codes(raw, list(parents))
+        tagged_codes(raw, list(parents))
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("failures"))
@@ -273,7 +273,7 @@ def code_usage_check(raw: DataFrame, tables: dict[str, tuple[DataFrame, str, str
     ``tables`` maps a lookup name to (table, key column, raw column).
     """
     used = (
-        _tagged_codes(raw, [raw_col for _, _, raw_col in tables.values()])
+        tagged_codes(raw, [raw_col for _, _, raw_col in tables.values()])
         .where(F.col("value").isNotNull())
         .distinct()
     )

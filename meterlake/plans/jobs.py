@@ -347,6 +347,6 @@ def load_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_monthly_trip_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every monthly file, in month order, to a stored raw table and
     return that table."""
-    raw = _in.read_inputs(spark, data_dir).raw
+    raw = _in.read_inputs(spark, data_dir).files
     target = f"{new_workspace(spark, 'raw')}/yellow_trips"
     return land_monthly_files(spark, raw, target)
