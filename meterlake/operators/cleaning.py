@@ -89,12 +89,13 @@ def deduplicate_trips(df: DataFrame) -> DataFrame:
     is reduced before the shuffle), then once more after it.
     """
     w = Window.partitionBy("trip_id").orderBy(*copy_preference(df.columns))
-    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    ranked = df.select("*", F.row_number().over(w).alias("_copy"))
+    return ranked.where(F.col("_copy") == 1).select(*df.columns)
 
 
 def clean_trips(reconciled: DataFrame) -> DataFrame:
     """Outlier filter, then one row per trip key (the longest valid copy)."""
-    return deduplicate_trips(filter_outliers(reconciled)).select(*RECONCILED_NAMES)
+    return deduplicate_trips(filter_outliers(reconciled.select(*RECONCILED_NAMES)))
 
 
 def duplicate_trip_keys(reconciled: DataFrame) -> DataFrame:

@@ -68,20 +68,21 @@ def flag_returned(cleaned: DataFrame) -> DataFrame:
     out small and otherwise keeps a sort-merge join, splitting a skewed key.
     A group with a null key never matches, so its rows stay unflagged.
     """
+    keys_present = F.lit(True)
+    for k in REVERSAL_KEYS:
+        keys_present = keys_present & F.col(k).isNotNull()
     groups = (
         reversal_groups(cleaned)
-        .where(is_reversal_group())
+        .where(is_reversal_group() & keys_present)
         .select(*REVERSAL_KEYS, F.lit(True).alias("_returned"))
     )
-    for k in REVERSAL_KEYS:
-        groups = groups.where(F.col(k).isNotNull())
-    return (
-        cleaned.join(groups, REVERSAL_KEYS, "left")
-        .withColumn("is_returned", F.coalesce(F.col("_returned"), F.lit(False)))
-        .drop("_returned")
+    joined = cleaned.join(groups, REVERSAL_KEYS, "left")
+    return joined.select(
+        *cleaned.columns, F.coalesce(F.col("_returned"), F.lit(False)).alias("is_returned")
     )
 
 
 def flag_trips(cleaned: DataFrame) -> DataFrame:
     """Cleaned trips with ``is_suspicious`` and ``is_returned``, both never null."""
     return flag_returned(flag_suspicious(cleaned)).select(*FLAGGED_NAMES)
+

@@ -61,8 +61,11 @@ def calculated_total(df: DataFrame) -> Column:
 
 def reconcile_totals(staged: DataFrame) -> DataFrame:
     """Add ``calculated_total_amount`` and ``payment_discrepancy`` (reported minus parts)."""
-    return staged.withColumn("calculated_total_amount", calculated_total(staged)).withColumn(
-        "payment_discrepancy", F.col("total_amount") - F.col("calculated_total_amount")
+    calc = calculated_total(staged)
+    return staged.select(
+        "*",
+        calc.alias("calculated_total_amount"),
+        (F.col("total_amount") - calc).alias("payment_discrepancy"),
     )
 
 
