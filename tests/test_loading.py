@@ -86,3 +86,16 @@ def test_restart_after_stop_equals_uninterrupted(spark):
             load_incremental(store, inputs, hook=_StopOnce(step))
         load_incremental(store, inputs)
         assert sorted(tuple(r) for r in store.fact.read().collect()) == expected, step
+
+
+def test_late_arrivals_per_file(spark):
+    from meterlake.plans.loading import late_arrivals
+
+    inputs = _inputs(spark, FEB_ROWS + MAR_ROWS)
+    got = {r.file_month: r for r in late_arrivals(spark, inputs).collect()}
+    assert (got[FEB].rows_landed, got[FEB].window_start, got[FEB].rows_late) == (2, None, 0)
+    mar = got[MAR]
+    assert mar.rows_landed == 5
+    assert mar.window_start == dt.datetime(2025, 1, 24, 10)
+    # Only the 01-24 23:59 pickup lies before the window (its date, as midnight).
+    assert (mar.rows_late, mar.oldest_late_pickup) == (1, dt.datetime(2025, 1, 24, 23, 59))
