@@ -156,10 +156,15 @@ def _alike(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataF
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, n_texts).cast(pa.int64()), own], ["doc_id", "own"])
 
     pairs = stored(pairs, "candidate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = by_ids(docs.select("doc_id", "text"), stored(ids, "candidate-ids"), "left_semi")
-    own = stored(texts.mapInArrow(sets, "doc_id long, own array<long>"), "candidate-sets")
-    both = pairs.join(own.toDF("a", "set_a"), "a").join(own.toDF("b", "set_b"), "b")
+    few = pairs.count() <= BROADCAST_IDS
+
+    def own_sets(side: str) -> DataFrame:
+        ids = stored(pairs.select(F.col(side).alias("doc_id")).distinct(), "candidate-ids")
+        texts = by_ids(docs.select("doc_id", "text"), ids, "left_semi")
+        return texts.mapInArrow(sets, "doc_id long, own array<long>").toDF(side, f"set_{side}")
+
+    # Only one of the two sets travels with each pair, and that once.
+    both = own_sets("a").join(F.broadcast(pairs) if few else pairs, "a").join(own_sets("b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
         both.select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("sizes"))
@@ -184,19 +189,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
         .where(~(alone & (F.ceil(F.col("n") * percent / 100) == F.col("n"))))
         .select(F.explode("tokens").alias("token"), "doc_id", "n", "shared", "heat")
     )
+    several = postings.groupBy("token").agg(F.count("*").alias("met")).where("met > 1").select("token")
+    met = stored(postings.join(several, "token"), "shared-shingles")
     hubs = (
-        postings.groupBy("token")
-        .agg(F.count("*").alias("met"), F.max(F.struct("heat", -F.col("doc_id"), "n", "shared", "doc_id")).alias("hub"))
-        .where("met > 1")
+        met.groupBy("token")
+        .agg(F.max(F.struct("heat", -F.col("doc_id"), "n", "shared", "doc_id")).alias("hub"))
         .select("token", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.shared").alias("hub_shared"))
     )
-    met = stored(postings.drop("heat").join(hubs, "token"), "shared-shingles")
+    met = stored(met.drop("heat").join(hubs, "token"), "shingles-with-hubs")
+    # Each document first meets the hub that it shares most with.
     with_hub = (
         met.where((F.col("doc_id") != F.col("hub")) & close(F.col("n"), F.col("hub_n")))
-        .groupBy(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+        .groupBy("doc_id", "hub")
         .agg(F.count("*").alias("common"), F.min(F.least("shared", "hub_shared")).alias("least"))
         .where("common >= least")
-        .select("a", "b")
+        .groupBy(F.col("doc_id").alias("a"))
+        .agg(F.max(F.struct("common", -F.col("hub"), "hub"))["hub"].alias("b"))
     )
     links = stored(_alike(with_hub, docs, words, percent), "hub-links")
     joined = stored(connected_components(links), "hub-components")
