@@ -8,10 +8,11 @@ per cent of their union.  All such links count; the result is exact.
 a table of ``COUNTERS`` counters over all documents, whose size does not grow.
 
 *Prefixes.*  With a set of ``n`` shingles, of which a partner must have ``m``, two
-linked sets share at least ``l`` of the first ``n - m + l``.  Each document picks
-the ``l`` that promises the least work: a longer prefix meets more documents, but
-fewer of them as often as ``l`` times.  A pair is compared only when it shares as
-many prefix shingles as the smaller of its two ``l`` asks for.
+linked sets share at least ``l`` of the first ``n - m + l``.  Candidates are pairs
+that share ``MATCHES`` shingles at the very start, where their sizes demand it.
+Each document's prefix is then lengthened by the work that its candidates
+promise, and the longer it is, the more of it a pair must share before the whole
+sets are compared.
 
 *Large groups.*  Documents with equal sets are one.  Then each prefix shingle's
 documents are compared with one of them, its hub, and linked ones are joined to
@@ -42,8 +43,8 @@ from meterlake.llm.words import NOT_SPACE, run_hashes, text_blocks, text_bytes,
 WORDS = 5
 PERCENT = 80
 COUNTERS = 1 << 21
-#: Most prefix shingles that a pair may have to share.
-MOST_SHARED = 6
+#: Shingles that a pair must share at the start of both sets to become a candidate.
+MATCHES = 2
 #: Ids that are sent to every executor at most; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
@@ -96,17 +97,16 @@ def _slices(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 
 def prefix_lengths(n: np.ndarray, frequency: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """For sets of ``n`` shingles from rare to frequent: how many shared prefix shingles to ask for, and the prefix length."""
-    needed = -(-n * percent // 100)
+    """For sets of ``n`` shingles from rare to frequent: the length of the start in which
+    candidates are sought, and that of the whole prefix."""
+    spare = n - -(-n * percent // 100)
+    start = np.minimum(spare + MATCHES, n)
     total = np.concatenate([[0], np.cumsum(frequency)])
-    best, shared = np.full(len(n), np.inf), np.ones(len(n), np.int64)
-    for l in range(1, MOST_SHARED + 1):
-        length = np.minimum(n - needed + l, n)
-        met = total[first + length] - total[first]
-        cost = length + met + (1 + n / 8) * met / l
-        better = (cost < best) & (l <= np.maximum(needed, 1))
-        best, shared = np.where(better, cost, best), np.where(better, l, shared)
-    return shared, np.minimum(n - needed + shared, n)
+    # Carrying l more shingles costs l; comparing whole sets costs n for each candidate,
+    # of which about one in l is left.  The sum is least where l * l is n times the candidates.
+    candidates = 1 + total[first + start] - total[first]
+    further = np.sqrt(n * candidates.astype(float)).astype(np.int64)
+    return start, np.minimum(spare + np.maximum(further, MATCHES), n)
 
 
 def _prefixes(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
@@ -125,17 +125,18 @@ def _prefixes(docs: DataFrame, counts: np.ndarray, words: int, percent: int) ->
                 frequency = np.maximum(counts[(runs % np.uint64(COUNTERS)).astype(np.int64)] - usual, 0)
                 order = np.lexsort((runs, frequency, of))
                 runs, frequency = runs[order], frequency[order]
-                share, length = prefix_lengths(n, frequency, first, percent)
-                inside = np.arange(len(runs)) - first[of] < length[of]
-                heat = np.bincount(of[inside], frequency[inside], minlength=n_texts).astype(np.int64)
+                start, length = prefix_lengths(n, frequency, first, percent)
+                place = np.arange(len(runs)) - first[of]
+                inside, early = place < length[of], place < start[of]
+                heat = np.bincount(of[early], frequency[early], minlength=n_texts).astype(np.int64)
                 ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(runs[inside].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, n_texts).cast(pa.int64()), pa.array(n), *map(pa.array, digests), pa.array(share), pa.array(heat), tokens],
-                    ["doc_id", "n", "digest", "digest2", "shared", "heat", "tokens"],
+                    [batch.column(0).slice(low, n_texts).cast(pa.int64()), pa.array(n), *map(pa.array, digests), pa.array(start), pa.array(heat), tokens],
+                    ["doc_id", "n", "digest", "digest2", "start", "heat", "tokens"],
                 )
 
-    schema = "doc_id long, n long, digest long, digest2 long, shared long, heat long, tokens array<long>"
+    schema = "doc_id long, n long, digest long, digest2 long, start long, heat long, tokens array<long>"
     return stored(docs.select("doc_id", "text").mapInArrow(prefix, schema), "shingle-prefixes")
 
 
@@ -145,7 +146,12 @@ def by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if few else ids, "doc_id", how)
 
 
-def _alike(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _needed(n: Column, m: Column, percent: int) -> Column:
+    """Shingles that linked sets of ``n`` and ``m`` must share."""
+    return F.ceil((n + m) * percent / (100 + percent))
+
+
+def _alike(pairs: DataFrame, prefixes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose whole sets are similar enough."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +161,13 @@ def _alike(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataF
                 own = pa.ListArray.from_arrays(pa.array(ends), pa.array(runs.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, n_texts).cast(pa.int64()), own], ["doc_id", "own"])
 
-    pairs = stored(pairs, "candidate-pairs")
+    known = prefixes.select("doc_id", "n", "tokens")
+    sized = pairs.join(known.toDF("a", "n_a", "tokens_a"), "a").join(known.toDF("b", "n_b", "tokens_b"), "b")
+    # What lies behind the prefix that ends first can at most be shared as a whole.
+    behind = F.greatest(F.col("n_a") - F.size("tokens_a"), F.col("n_b") - F.size("tokens_b"))
+    in_both = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    likely = sized.where(in_both + behind >= _needed(F.col("n_a"), F.col("n_b"), percent))
+    pairs = stored(likely.select("a", "b"), "candidate-pairs")
     few = pairs.count() <= BROADCAST_IDS
 
     def own_sets(side: str) -> DataFrame:
@@ -179,34 +191,33 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     same = every.where("n > 0 and doc_id is not null").groupBy("digest", "digest2", "n").agg(F.min("doc_id").alias("first_id"))
     same = stored(same, "equal-sets")
 
-    def close(n: Column, m: Column) -> Column:
-        return F.least(n, m) * 100 >= F.greatest(n, m) * percent
-
-    # No set of another size can be close enough to the smallest ones.
-    alone = F.floor(F.col("n") * 100 / percent) == F.col("n")
+    # No other set can be close enough to the smallest ones.
+    n = F.col("n")
+    alone = (F.floor(n * 100 / percent) == n) & (F.ceil(n * percent / 100) == n)
     postings = (
         every.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-        .where(~(alone & (F.ceil(F.col("n") * percent / 100) == F.col("n"))))
-        .select(F.explode("tokens").alias("token"), "doc_id", "n", "shared", "heat")
+        .where(~alone)
+        .select("doc_id", "n", "heat", F.posexplode(F.slice("tokens", 1, F.col("start").cast("int"))).alias("place", "token"))
     )
     several = postings.groupBy("token").agg(F.count("*").alias("met")).where("met > 1").select("token")
     met = stored(postings.join(several, "token"), "shared-shingles")
     hubs = (
         met.groupBy("token")
-        .agg(F.max(F.struct("heat", -F.col("doc_id"), "n", "shared", "doc_id")).alias("hub"))
-        .select("token", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.shared").alias("hub_shared"))
+        .agg(F.max(F.struct("heat", -F.col("doc_id"), "n", "doc_id")).alias("hub"))
+        .select("token", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n"))
     )
     met = stored(met.drop("heat").join(hubs, "token"), "shingles-with-hubs")
     # Each document first meets the hub that it shares most with.
+    close = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent
     with_hub = (
-        met.where((F.col("doc_id") != F.col("hub")) & close(F.col("n"), F.col("hub_n")))
+        met.where((F.col("doc_id") != F.col("hub")) & close)
         .groupBy("doc_id", "hub")
-        .agg(F.count("*").alias("common"), F.min(F.least("shared", "hub_shared")).alias("least"))
-        .where("common >= least")
+        .agg(F.count("*").alias("common"))
+        .where(F.col("common") >= MATCHES)
         .groupBy(F.col("doc_id").alias("a"))
         .agg(F.max(F.struct("common", -F.col("hub"), "hub"))["hub"].alias("b"))
     )
-    links = stored(_alike(with_hub, docs, words, percent), "hub-links")
+    links = stored(_alike(with_hub, every, docs, words, percent), "hub-links")
     joined = stored(connected_components(links), "hub-components")
 
     def component(id_column: str, name: str) -> tuple[DataFrame, Column]:
@@ -215,23 +226,28 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     own, own_name = component("doc_id", "own")
     hub, hub_name = component("hub", "hubs")
     placed = stored(
-        met.join(own, "doc_id", "left").join(hub, "hub", "left").select("token", "doc_id", "n", "shared", own_name, hub_name),
+        met.join(own, "doc_id", "left").join(hub, "hub", "left").select("token", "place", "doc_id", "n", own_name, hub_name),
         "placed-shingles",
     )
-    outside = placed.where("own <> hubs").select(
-        "token", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("shared").alias("a_shared"), F.col("own").alias("a_own")
-    )
+    outside = placed.where("own <> hubs").select(*[F.col(c).alias(f"a_{c}") for c in ("token", "place", "doc_id", "n", "own")])
+    # Shared shingles count where a pair of these sizes must have its first ones.
     # A pair of two outsiders is met once, from its smaller id.
+    needed = _needed(F.col("n"), F.col("a_n"), percent)
     rest = (
-        outside.join(placed, "token")
-        .where((F.col("a_own") != F.col("own")) & ((F.col("own") == F.col("hubs")) | (F.col("a") < F.col("doc_id"))))
-        .where(close(F.col("n"), F.col("a_n")))
-        .groupBy("a", F.col("doc_id").alias("b"))
-        .agg(F.count("*").alias("common"), F.min(F.least("shared", "a_shared")).alias("least"))
-        .where("common >= least")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        outside.join(
+            placed,
+            (F.col("a_token") == F.col("token"))
+            & (F.col("a_own") != F.col("own"))
+            & ((F.col("own") == F.col("hubs")) | (F.col("a_doc_id") < F.col("doc_id")))
+            & (F.col("place") < F.col("n") - needed + MATCHES)
+            & (F.col("a_place") < F.col("a_n") - needed + MATCHES),
+        )
+        .groupBy(F.col("a_doc_id").alias("a"), F.col("doc_id").alias("b"))
+        .agg(F.count("*").alias("common"))
+        .where(F.col("common") >= MATCHES)
+        .select("a", "b")
     )
-    more = stored(_alike(rest, docs, words, percent), "further-links")
+    more = stored(_alike(rest, every, docs, words, percent), "further-links")
     groups = connected_components(joined.toDF("a", "b").union(more)).toDF("first_id", "component")
     return (
         every.join(same, ["digest", "digest2", "n"], "left")
