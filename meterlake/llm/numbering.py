@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one task numbers together, on average.
-ROWS_TOGETHER = 50_000
+ROWS_TOGETHER = 10_000
 
 
 def numbered(df: DataFrame, group: str, keys: Sequence[str | Column], name: str) -> DataFrame:
