@@ -242,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
             & (F.col("place") < F.col("n") - needed + MATCHES)
             & (F.col("a_place") < F.col("a_n") - needed + MATCHES),
         )
-        .groupBy(F.col("a_doc_id").alias("a"), F.col("doc_id").alias("b"))
+        .groupBy(F.least("a_doc_id", "doc_id").alias("a"), F.greatest("a_doc_id", "doc_id").alias("b"))
         .agg(F.count("*").alias("common"))
         .where(F.col("common") >= MATCHES)
         .select("a", "b")
