@@ -26,7 +26,8 @@ from meterlake.llm.quality import in_fold
 from meterlake.llm.words import text_blocks, text_bytes
 
 FEATURES = 1 << 12
-SAMPLE = 2_000
+#: Spark keeps so many rows of a language in every task before it gathers them.
+SAMPLE = 1_000
 UNDETERMINED = "und"
 #: A second language within this share of the loss range makes a text ambiguous.
 AMBIGUOUS = 0.1
