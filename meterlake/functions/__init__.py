@@ -3,7 +3,6 @@
 from meterlake.functions.expressions import (
     cents_half_away,
     double_key_text,
-    finite_or_fail,
     hour_start,
     int_div,
     iso_day_of_week,
@@ -18,7 +17,6 @@ from meterlake.functions.expressions import (
 __all__ = [
     "cents_half_away",
     "double_key_text",
-    "finite_or_fail",
     "hour_start",
     "int_div",
     "iso_day_of_week",

@@ -19,9 +19,11 @@ def _cents_sql(x: str) -> str:
     a = f"abs({x})"
     p = f"({a} * 100D)"
     whole = f"floor({p})"
-    # Only reached when x * 100 lands exactly on a half: the exact error of
-    # that product (fused multiply-add) tells whether the true value is below.
-    tie = f"CASE WHEN CAST(reflect('java.lang.Math', 'fma', {a}, 100D, -{p}) AS DOUBLE) < 0D THEN 0 ELSE 1 END"
+    # Only reached when x * 100 lands exactly on a half: the exact error of that
+    # product tells whether the true value is below.  It is found by splitting x
+    # into two halves whose products with 100 are exact.
+    high = f"(134217729D * {a} - (134217729D * {a} - {a}))"
+    tie = f"CASE WHEN ({high} * 100D - {p}) + ({a} - {high}) * 100D < 0D THEN 0 ELSE 1 END"
     up = f"CASE WHEN {p} - {whole} > 0.5D THEN 1 WHEN {p} - {whole} < 0.5D THEN 0 ELSE {tie} END"
     return f"(signum({x}) * ({whole} + {up}))"
 
@@ -35,7 +37,7 @@ def cents_half_away(x: str) -> Column:
     not exactly one half it already tells the right direction.  When it is
     exactly one half, the product may have been rounded onto the half from
     just below (1.115 is really 1.11499999...), and the exact rounding error,
-    recovered with a fused multiply-add, decides.  The expression stays small,
+    recovered from the two halves of the number, decides.  The expression stays small,
     which keeps whole-stage generated code within what the JIT compiles.
     Returns a double holding an integer, or null.
     """
@@ -45,25 +47,11 @@ def cents_half_away(x: str) -> Column:
 def to_money(x: str) -> Column:
     """The double column ``x`` as ``decimal(8,2)``, rounded exactly.
 
-    A value too large for ``decimal(8,2)`` fails the job (ANSI cast).  NaN and
-    infinity would silently become null here; :func:`finite_or_fail` rejects
-    them first.  Built as one SQL expression so that the plan stays small.
+    A value too large for ``decimal(8,2)`` fails the job, and so do NaN and
+    infinity, which are no whole number of cents (ANSI casts).  Built as one SQL
+    expression so that the plan stays small.
     """
-    return F.expr(f"CAST({_cents_sql(_quote(x))} / 100D AS DECIMAL(8,2))")
-
-
-def finite_or_fail(columns: list[str]) -> Column:
-    """A filter condition that is true for every row whose ``columns`` hold no
-    NaN or infinity, and fails the job on the first row that does.
-
-    One check per row for all columns keeps the generated code small.
-    """
-    bad = " OR ".join(f"isnan({_quote(c)}) OR abs({_quote(c)}) = double('Infinity')" for c in columns)
-    names = ", ".join(columns)
-    return F.expr(
-        f"CASE WHEN {bad} THEN raise_error('a money or distance value is not a finite number in: {names}') "
-        f"ELSE true END"
-    )
+    return F.expr(f"CAST(CAST({_cents_sql(_quote(x))} AS BIGINT) / 100D AS DECIMAL(8,2))")
 
 
 def _quote(name: str) -> str:

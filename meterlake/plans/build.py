@@ -111,7 +111,7 @@ def run_month(
     append_month(month_batch(source.raw, month), raw_table)
     raw = read_raw_table(spark, raw_table)
     inputs = TripInputs(raw, source.raw_zones, source.vendors, source.rate_codes, source.payment_types, source.store_flags)
-    load_incremental(store, inputs)
+    load_incremental(store, inputs, again=[month])
     publish_views(spark, model_relations(store), namespace)
     as_of = dt.datetime.combine(month, dt.time()) + dt.timedelta(days=32)
     as_of = as_of.replace(day=1)

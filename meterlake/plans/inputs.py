@@ -12,7 +12,7 @@ from meterlake.operators.flagging import flag_trips
 from meterlake.operators.staging import reconciled_trips
 from meterlake.operators.zones import load_zone_lookup
 from meterlake.sources.lookups import read_code_table, read_zones
-from meterlake.sources.trips import scan_raw_trips, spread_small_input
+from meterlake.sources.trips import scan_raw_trips
 
 
 # The input tables, as named in the input folder.
@@ -51,7 +51,7 @@ def read_inputs(spark: SparkSession, data_dir: str) -> TripInputs:
     d = data_dir.rstrip("/")
     scan = scan_raw_trips(spark, f"{d}/yellow_trips.parquet")
     return TripInputs(
-        raw=spread_small_input(spark, scan),
+        raw=scan,
         raw_zones=read_zones(spark, f"{d}/taxi_zones.parquet"),
         vendors=read_code_table(spark, f"{d}/meter_vendors.parquet", "meter_vendors"),
         rate_codes=read_code_table(spark, f"{d}/rate_codes.parquet", "rate_codes"),

@@ -13,7 +13,7 @@ raw row.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,21 +165,23 @@ def load_incremental(
     with_fact: bool = True,
     lookback_days: int = LOOKBACK_DAYS,
     hook=None,
+    again: Sequence[dt.date] = (),
 ) -> TripStore:
     """Run the monthly loads for every landed file not yet loaded, in order.
 
     Months already recorded as loaded are skipped, so starting again after a
-    stop resumes where the last completed step left off.  ``hook(step)`` is
+    stop resumes where the last completed step left off.  A month in ``again``
+    is loaded in any case: its file has been landed anew.  ``hook(step)`` is
     called between steps ("cleaned:<month>", "fact:<month>") and inside the
     writes; raising from it stops the load there.
     """
     fact_of = _fact_builder(inputs) if with_fact else None
     for month in landed_months(inputs.files):
         key = month.isoformat()
-        if key not in _months(store.cleaned.properties()):
+        if month in again or key not in _months(store.cleaned.properties()):
             _call(hook, f"cleaned:{key}")
             load_cleaned_month(store, inputs.raw, month, lookback_days, _scoped(hook, f"cleaned:{key}"))
-        if with_fact and key not in _months(store.fact.properties()):
+        if with_fact and (month in again or key not in _months(store.fact.properties())):
             _call(hook, f"fact:{key}")
             load_fact_month(store, month, fact_of, lookback_days, _scoped(hook, f"fact:{key}"))
     return store

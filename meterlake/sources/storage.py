@@ -104,14 +104,6 @@ class _FileSystem:
         self.fs.delete(self.path(p), True)
 
 
-def total_bytes(spark: SparkSession, files: Sequence[str]) -> int:
-    """Total size of the given files (a metadata call per file, no reads)."""
-    if not files:
-        return 0
-    fs = _FileSystem(spark, files[0])
-    return sum(int(fs.fs.getFileStatus(fs.path(f)).getLen()) for f in files)
-
-
 class StepStop(RuntimeError):
     """Raised by a step hook to stop a load part way (used to rehearse restarts)."""
 
@@ -312,7 +304,10 @@ class VersionedTable:
             return self._commit(self.partitions(), props, expected)
         old = self.read(dates=dates)
         if prefer is None:
-            merged = old.join(staged.select(*keys), list(keys), "left_anti").unionByName(staged)
+            # A null key part equals another null, as in a grouping.
+            new_keys = staged.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+            same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+            merged = old.join(new_keys, same, "left_anti").unionByName(staged)
         else:
             both = old.unionByName(staged)
             w = Window.partitionBy(*keys).orderBy(*prefer)

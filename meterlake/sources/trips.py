@@ -7,49 +7,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, TRIP_KEY_SOURCE
+from meterlake.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
 
 
-# Inputs up to this size may be spread over all cores with a round-robin
-# shuffle; larger inputs already arrive in many splits.
-SMALL_INPUT_BYTES = 1 << 30
-
-
-def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
+def scan_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     """Read trip Parquet with the fixed 21-column raw schema.
 
     Names match without regard to case (Spark's default), every column is
     nullable, and a file written before the CBD fee existed simply yields a
     null ``cbd_congestion_fee``.
     """
-    return spread_small_input(spark, scan_raw_trips(spark, path))
-
-
-def scan_raw_trips(spark: SparkSession, path: str) -> DataFrame:
-    """The plain scan of trip Parquet with the raw schema (no redistribution)."""
     return spark.read.schema(RAW_TRIP_SCHEMA).parquet(path).select(*RAW_TRIP_COLUMNS)
 
 
-def spread_small_input(spark: SparkSession, df: DataFrame, max_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
-    """Spread a small scan over all cores.
-
-    Parquet splits by row group, so a small file written as one row group is
-    read by a single task and every per-row step before the first shuffle
-    runs on one core.  When the files total at most ``max_bytes`` and the scan
-    has fewer splits than the cluster has cores, a hash repartition on the
-    trip-key columns (a shuffle of at most ``max_bytes``) spreads the rows and
-    puts copies of a trip together; large inputs are left as they are.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    from meterlake.sources.storage import total_bytes
-
-    if total_bytes(spark, df.inputFiles()) > max_bytes:
-        return df
-    return df.repartition(cores, *[c for c in TRIP_KEY_SOURCE if c in df.columns])
-
-
 def landed_months(raw: DataFrame) -> list[dt.date]:
     """The distinct load batches (``file_month``) in ascending order.
 
@@ -78,6 +48,12 @@ def append_month(batch: DataFrame, raw_table_path: str) -> None:
     )
 
 
+def land_monthly_file(spark: SparkSession, path: str, month: dt.date, raw_table_path: str) -> None:
+    """Append a monthly file as it is delivered, without ``file_month``, as the batch of ``month``."""
+    batch = scan_raw_trips(spark, path).withColumn("file_month", F.lit(month.replace(day=1)))
+    append_month(batch, raw_table_path)
+
+
 def read_raw_table(spark: SparkSession, raw_table_path: str) -> DataFrame:
     """Read the landed raw table back with its raw column order."""
     return spark.read.schema(RAW_TRIP_SCHEMA).parquet(raw_table_path).select(*RAW_TRIP_COLUMNS)

@@ -38,17 +38,13 @@ def test_money_rounds_exact_double_half_away(spark):
 def test_money_fails_on_overflow_nan_and_infinity(spark):
     import pytest
 
-    from meterlake.functions import finite_or_fail
-
     df = spark.createDataFrame([(1_000_000.0,)], "x double")
     with pytest.raises(Exception):
         df.select(to_money("x")).collect()
     for bad in (float("nan"), float("inf"), float("-inf")):
         df = spark.createDataFrame([(1.0, bad)], "x double, y double")
         with pytest.raises(Exception):
-            df.where(finite_or_fail(["x", "y"])).select(to_money("x"), to_money("y")).collect()
-    ok = spark.createDataFrame([(1.0, None)], "x double, y double")
-    assert ok.where(finite_or_fail(["x", "y"])).count() == 1
+            df.select(to_money("x"), to_money("y")).collect()
 
 
 def test_key_text_of_doubles(spark):

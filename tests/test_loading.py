@@ -99,3 +99,25 @@ def test_late_arrivals_per_file(spark):
     assert mar.window_start == dt.datetime(2025, 1, 24, 10)
     # Only the 01-24 23:59 pickup lies before the window (its date, as midnight).
     assert (mar.rows_late, mar.oldest_late_pickup) == (1, dt.datetime(2025, 1, 24, 23, 59))
+
+
+def test_a_month_landed_again_is_loaded_again(spark):
+    store = load_incremental(new_store(spark), _inputs(spark, FEB_ROWS))
+    added = at(dt.datetime(2025, 2, 20, 9), total_amount=33.0, file_month=FEB)
+    landed = _inputs(spark, [*FEB_ROWS, added])
+    assert load_incremental(store, landed).fact.read().count() == 2
+    assert load_incremental(store, landed, again=[FEB]).cleaned.read().count() == 3
+    assert store.fact.read().count() == 3
+
+
+def test_plain_monthly_files_get_their_month(spark, tmp_path):
+    from meterlake.sources.trips import land_monthly_file, read_raw_table
+
+    trips = raw_frame(spark, FEB_ROWS).drop("file_month")
+    trips.write.parquet(f"{tmp_path}/new")
+    trips.drop("cbd_congestion_fee").write.parquet(f"{tmp_path}/old")
+    land_monthly_file(spark, f"{tmp_path}/old", dt.date(2024, 12, 15), f"{tmp_path}/raw")
+    land_monthly_file(spark, f"{tmp_path}/new", FEB, f"{tmp_path}/raw")
+    rows = read_raw_table(spark, f"{tmp_path}/raw").collect()
+    assert sorted((r.file_month, r.cbd_congestion_fee) for r in rows if r.file_month == FEB) == [(FEB, 0.75)] * 2
+    assert [r.cbd_congestion_fee for r in rows if r.file_month == dt.date(2024, 12, 1)] == [None, None]

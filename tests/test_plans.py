@@ -40,3 +40,11 @@ def test_report_reads_only_needed_columns(spark, small_dir):
     # The hourly report needs neither labels nor flags, so no join to the code tables remains.
     assert "payment_types" not in plan and "meter_vendors" not in plan
     assert "file_month" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_staging_lets_filters_through_and_reads_few_columns(spark, small_dir):
+    staged = reconciled_trips(I.read_inputs(spark, small_dir).raw)
+    late = staged.where(F.col("meter_on") >= F.lit(dt.datetime(2025, 1, 25)).cast("timestamp_ntz"))
+    plan = _plan(late.select("meter_on", "fare_amount"))
+    assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan
+    assert "tip_amount" not in plan and "Exchange" not in plan

@@ -72,3 +72,11 @@ def test_replace_and_overwrite(spark):
     assert t.properties() == {"p": 1}
     t.overwrite(spark.createDataFrame([("z", d2, 0)], SCHEMA))
     assert _rows(t) == [("z", d2, 0)]
+
+
+def test_null_key_parts_are_replaced(spark):
+    t = _table(spark, "nulls")
+    d = dt.datetime(2025, 1, 1, 8)
+    t.upsert(spark.createDataFrame([(None, d, 3), ("a", d, 1)], SCHEMA), ["k", "ts"])
+    t.upsert(spark.createDataFrame([(None, d, 5)], SCHEMA), ["k", "ts"])
+    assert sorted(tuple(r) for r in t.read().fillna("none", "k").collect()) == [("a", d, 1), ("none", d, 5)]
