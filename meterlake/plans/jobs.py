@@ -147,6 +147,11 @@ def borough_revenue_month_over_month(spark: SparkSession, data_dir: str) -> Data
     return insights.borough_revenue_month_over_month(_fact(spark, data_dir))
 
 
+def vendor_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips and revenue per vendor with the previous month and the changes."""
+    return insights.vendor_month_over_month(_fact(spark, data_dir))
+
+
 def unmatched_label_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose code or zone got no label, per label column and code."""
     return insights.unmatched_label_trips(_fact(spark, data_dir))
