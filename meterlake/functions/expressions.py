@@ -139,6 +139,6 @@ def hour_start(ts: Column) -> Column:
 
     Spark's ``date_trunc`` returns a zoned timestamp and would shift wall-clock
     times that fall in a daylight-saving gap of the session time zone, so the
-    hour is cut from the wall-clock text instead.
+    hour is added to the date instead.
     """
-    return F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import whole_seconds_between
-from meterlake.operators.zones import ZONE_STATUSES
+from meterlake.operators.zones import ZONE_STATUSES, load_zone_lookup
 
 RECENT_DAYS = 35
 FRESHNESS_WARN_DAYS = 40
@@ -119,6 +119,18 @@ def recent_rows(df: DataFrame, days: int = RECENT_DAYS, column: str = "meter_on"
     return df.where(F.to_date(F.col(column)) >= F.date_sub(latest, days))
 
 
+def recent_raw_trips(raw: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """Raw trips whose pickup date is at most ``days`` before the latest one.
+
+    The bound is a plain timestamp, so the Parquet scan skips older row groups.
+    """
+    latest = raw.agg(F.max("tpep_pickup_datetime")).first()[0]
+    if latest is None:
+        return raw
+    start = dt.datetime.combine(latest.date() - dt.timedelta(days=days), dt.time())
+    return raw.where(F.col("tpep_pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
+
+
 def check_recent_speed(fact: DataFrame, low: float = 0, high: float = 100) -> DataFrame:
     """Recent trips whose average speed is below ``low`` or above ``high``."""
     s = F.col("average_speed")
@@ -207,12 +219,29 @@ def raw_trip_not_null_check(raw: DataFrame, source_columns: Sequence[str]) -> Da
     )
 
 
-def tagged_codes(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One (column_name, value) entry per raw row and listed column, value as text."""
-    entries = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
-    )
-    return raw.select(F.explode(entries).alias("e")).select("e.column_name", "e.value")
+ZONE_COLUMNS = ["PULocationID", "DOLocationID"]
+
+
+def code_counts(raw: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows per (column_name, value) of the listed code columns, value as text.
+
+    Rows are first counted by their combination of codes, zones apart from the
+    others, so that only these few combinations are taken apart and turned to text.
+    """
+    out = None
+    for group in ([c for c in columns if c not in ZONE_COLUMNS], [c for c in columns if c in ZONE_COLUMNS]):
+        if not group:
+            continue
+        entries = F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in group]
+        )
+        part = (
+            raw.groupBy(*by, *group)
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(*by, F.explode(entries).alias("e"), "rows")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out.groupBy(*by, "e.column_name", "e.value").agg(F.sum("rows").alias("rows"))
 
 
 RAW_ACCEPTED = {
@@ -241,7 +270,7 @@ def raw_trip_accepted_values_check(raw: DataFrame) -> DataFrame:
     )
 
 
-def _parent_codes(parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+def parent_codes(parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Union of lookup keys as text, tagged by the raw column they serve."""
     out = None
     for column, (table, field) in parents.items():
@@ -259,12 +288,11 @@ def raw_trip_relationship_check(raw: DataFrame, parents: dict[str, tuple[DataFra
     are reduced to distinct (column, code) counts before the anti-join.
     """
     codes = (
-        tagged_codes(raw, list(parents))
+        code_counts(raw, list(parents))
         .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("failures"))
+        .withColumnRenamed("rows", "failures")
     )
-    return codes.join(_parent_codes(parents), ["column_name", "value"], "left_anti")
+    return codes.join(parent_codes(parents), ["column_name", "value"], "left_anti")
 
 
 def code_usage_check(raw: DataFrame, tables: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
@@ -273,9 +301,9 @@ def code_usage_check(raw: DataFrame, tables: dict[str, tuple[DataFrame, str, str
     ``tables`` maps a lookup name to (table, key column, raw column).
     """
     used = (
-        tagged_codes(raw, [raw_col for _, _, raw_col in tables.values()])
+        code_counts(raw, [raw_col for _, _, raw_col in tables.values()])
         .where(F.col("value").isNotNull())
-        .distinct()
+        .drop("rows")
     )
     out = None
     for name, (table, key, raw_col) in tables.items():
@@ -317,17 +345,6 @@ def raw_trip_not_before_check(
 
 
 # --------------------------------------------------------------- lookup checks
-def _zone_status_of(location_id: Column) -> Column:
-    """The status the zone enrichment gives a raw lookup id."""
-    from meterlake.operators.zones import OUTSIDE_ZONE_ID, UNKNOWN_ZONE_ID
-
-    return (
-        F.when(location_id == UNKNOWN_ZONE_ID, F.lit(ZONE_STATUSES[0]))
-        .when(location_id == OUTSIDE_ZONE_ID, F.lit(ZONE_STATUSES[1]))
-        .otherwise(F.lit(ZONE_STATUSES[2]))
-    )
-
-
 def _keyed_counts(
     df: DataFrame,
     keys: Sequence[str],
@@ -358,20 +375,18 @@ def _keyed_counts(
 
 def zone_lookup_check(raw_zones: DataFrame) -> DataFrame:
     """Seven checks of the zone lookup and its enrichment, one row each."""
-    # The enrichment is row by row, so the raw columns and the enriched status
-    # are checked in the same pass.
-    zones = raw_zones.withColumn("zone_status", _zone_status_of(F.col("locationid")))
-    checks = {
-        "locationid_not_null": F.col("locationid").isNull(),
-        "borough_not_null": F.col("borough").isNull(),
-        "zone_not_null": F.col("zone").isNull(),
-        "service_zone_not_null": F.col("service_zone").isNull(),
-        "zone_status_not_null": F.col("zone_status").isNull(),
-        "zone_status_accepted": ~F.coalesce(F.col("zone_status").isin(ZONE_STATUSES), F.lit(False)),
+    columns = ["locationid", "borough", "zone", "service_zone"]
+    raw_checks = {f"{c}_not_null": F.col(c).isNull() for c in columns}
+    raw_counts = _keyed_counts(raw_zones, ["locationid"], raw_checks, "locationid_unique", skip_null_keys=True)
+    status = F.col("zone_status")
+    status_checks = {
+        "zone_status_not_null": status.isNull(),
+        "zone_status_accepted": ~F.coalesce(status.isin(ZONE_STATUSES), F.lit(False)),
     }
-    counts = _keyed_counts(zones, ["locationid"], checks, "locationid_unique", skip_null_keys=True)
-    names = ["locationid_unique", *checks]
-    return _rows_per_check(counts, names)
+    status_counts = load_zone_lookup(raw_zones).agg(*[F.count_if(c).alias(n) for n, c in status_checks.items()])
+    return _rows_per_check(raw_counts, ["locationid_unique", *raw_checks]).unionByName(
+        _rows_per_check(status_counts, list(status_checks))
+    )
 
 
 def code_table_key_check(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:

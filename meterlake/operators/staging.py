@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,9 @@ def trip_key(df: DataFrame) -> Column:
     return F.md5(F.concat_ws("-", *[_key_text(df, c) for c in TRIP_KEY_SOURCE]))
 
 
-def stage_trips(raw: DataFrame) -> DataFrame:
-    """Add ``trip_id`` and rename and cast the twenty raw columns.
+def stage_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Add ``trip_id`` and rename and cast the twenty raw columns; further raw
+    columns named in ``keep`` stay as they are.
 
     No row is dropped.  Codes become ``smallint`` and money and distance
     ``decimal(8,2)``, rounded half away from zero on the exact double; a value
@@ -46,7 +49,7 @@ def stage_trips(raw: DataFrame) -> DataFrame:
             cols.append(to_money(raw_name).alias(staged))
         else:
             cols.append(c.cast(dtype).alias(staged))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def calculated_total(df: DataFrame) -> Column:

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.operators import marts
+from meterlake.operators.file_gate import file_checks
 from meterlake.operators.flagging import flag_trips
 from meterlake.operators.quality import source_freshness
 from meterlake.operators.staging import reconcile_totals, stage_trips
 from meterlake.plans.checks import CheckInputs, check_suite
-from meterlake.plans.inputs import TripInputs, read_inputs
+from meterlake.plans.inputs import TripInputs, code_parents, read_inputs
+from meterlake.plans.reporting import FailedChecks, require_passed
 from meterlake.plans.tables import TripStore, load_incremental, new_store
 from meterlake.plans.warehouse import stored_tables
 from meterlake.sources.storage import new_workspace, shared_root
@@ -101,14 +103,19 @@ def run_month(
     raw_table: str,
     store: TripStore,
     namespace: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """One scheduled run for the file of ``month``.
 
     Lands the file, reads the code tables and zones, loads the cleaned table
     and the fact, publishes the models, reports source freshness and runs the
-    check suite.  Failing checks are logged; the run itself goes on.
+    check suite.  Failing checks are logged and the run goes on; a ``strict`` run
+    ends with an error instead, before the load if the file itself fails.
     """
-    append_month(month_batch(source.raw, month), raw_table)
+    batch = month_batch(source.raw, month)
+    if strict:
+        require_passed(file_checks(batch, code_parents(source)))
+    append_month(batch, raw_table)
     raw = read_raw_table(spark, raw_table)
     inputs = TripInputs(raw, source.raw_zones, source.vendors, source.rate_codes, source.payment_types, source.store_flags)
     load_incremental(store, inputs, again=[month])
@@ -128,6 +135,8 @@ def run_month(
             len(failing),
             ", ".join(f"{r.relation}.{r.check_name}={r.failures}" for r in failing),
         )
+        if strict:
+            raise FailedChecks(f"run {month}: {len(failing)} checks failed")
     return summary
 
 
@@ -138,7 +147,7 @@ def monthly_build_run(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "monthly-build")
     store = TripStore(spark, f"{work}/tables")
     summary = None
-    for month in landed_months(source.files):
+    for month in landed_months(source.raw):
         summary = run_month(spark, month, source, f"{work}/raw/yellow_trips", store)
     if summary is None:
         return spark.createDataFrame([], "relation string, check_name string, failures bigint, status string, file_month date")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,7 @@ from meterlake.sources.lookups import read_code_table, read_zones
 from meterlake.sources.trips import scan_raw_trips
 
 
-# The input tables, as named in the input folder.
-INPUT_TABLES = ["yellow_trips", "taxi_zones", "meter_vendors", "rate_codes", "payment_types", "store_flags"]
-
-
-@dataclass(frozen=True)
+@dataclass
 class TripInputs:
     """Raw trips, the zone lookup and the four code tables."""
 
@@ -29,12 +26,6 @@ class TripInputs:
     rate_codes: DataFrame
     payment_types: DataFrame
     store_flags: DataFrame
-    # The raw rows as scanned, for questions about the files themselves.
-    raw_scan: DataFrame | None = None
-
-    @property
-    def files(self) -> DataFrame:
-        return self.raw_scan if self.raw_scan is not None else self.raw
 
     @property
     def zones(self) -> DataFrame:
@@ -46,19 +37,57 @@ class TripInputs:
         )
 
 
+class FolderInputs(TripInputs):
+    """The tables of one folder, each opened when it is first used, so that a job
+    needs only the tables it reads."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._folder = data_dir.rstrip("/")
+
+    def _codes(self, name: str) -> DataFrame:
+        return read_code_table(self._spark, f"{self._folder}/{name}.parquet", name)
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return scan_raw_trips(self._spark, f"{self._folder}/yellow_trips.parquet")
+
+    @cached_property
+    def raw_zones(self) -> DataFrame:
+        return read_zones(self._spark, f"{self._folder}/taxi_zones.parquet")
+
+    @cached_property
+    def vendors(self) -> DataFrame:
+        return self._codes("meter_vendors")
+
+    @cached_property
+    def rate_codes(self) -> DataFrame:
+        return self._codes("rate_codes")
+
+    @cached_property
+    def payment_types(self) -> DataFrame:
+        return self._codes("payment_types")
+
+    @cached_property
+    def store_flags(self) -> DataFrame:
+        return self._codes("store_flags")
+
+
 def read_inputs(spark: SparkSession, data_dir: str) -> TripInputs:
-    """Read ``yellow_trips``, ``taxi_zones`` and the code tables from ``data_dir``."""
-    d = data_dir.rstrip("/")
-    scan = scan_raw_trips(spark, f"{d}/yellow_trips.parquet")
-    return TripInputs(
-        raw=scan,
-        raw_zones=read_zones(spark, f"{d}/taxi_zones.parquet"),
-        vendors=read_code_table(spark, f"{d}/meter_vendors.parquet", "meter_vendors"),
-        rate_codes=read_code_table(spark, f"{d}/rate_codes.parquet", "rate_codes"),
-        payment_types=read_code_table(spark, f"{d}/payment_types.parquet", "payment_types"),
-        store_flags=read_code_table(spark, f"{d}/store_flags.parquet", "store_flags"),
-        raw_scan=scan,
-    )
+    """``yellow_trips``, ``taxi_zones`` and the code tables of ``data_dir``."""
+    return FolderInputs(spark, data_dir)
+
+
+def code_parents(inputs: TripInputs) -> dict[str, tuple[DataFrame, str]]:
+    """The lookup table and key column that each raw code column refers to."""
+    return {
+        "VendorID": (inputs.vendors, "id"),
+        "RatecodeID": (inputs.rate_codes, "id"),
+        "store_and_fwd_flag": (inputs.store_flags, "flag"),
+        "payment_type": (inputs.payment_types, "id"),
+        "PULocationID": (inputs.raw_zones, "locationid"),
+        "DOLocationID": (inputs.raw_zones, "locationid"),
+    }
 
 
 def reconciled(inputs: TripInputs) -> DataFrame:

@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators import cleaning, insights, marts, profiling, quality, rollups
+from meterlake.operators import arrivals, cleaning, file_gate, insights, marts, profiling, quality, rides, rollups
 from meterlake.operators.flagging import flag_trips as _flag_trips
 from meterlake.operators.flagging import reversal_pairs as _reversal_pairs
+from meterlake.operators.staging import reconciled_trips
+from meterlake.operators.staging import stage_trips as _stage
 from meterlake.plans import inputs as _in
-from meterlake.plans.warehouse import stored_cleaned, stored_fact
-from meterlake.plans.reporting import log_failures
+from meterlake.plans.warehouse import recent_cleaned, recent_fact, stored_cleaned, stored_fact
+from meterlake.plans.reporting import log_failures, require_passed
 from meterlake.schemas import RAW_SOURCE_COLUMNS
 from meterlake.sources.lookups import code_dimensions
 from meterlake.sources.storage import new_workspace
@@ -26,8 +28,6 @@ from meterlake.sources.trips import land_monthly_files
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip with its content key, renamed and typed."""
-    from meterlake.operators.staging import stage_trips as _stage
-
     return _stage(_in.read_inputs(spark, data_dir).raw)
 
 
@@ -162,6 +162,43 @@ def cbd_fee_by_zone_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.cbd_fee_by_zone_month(_fact(spark, data_dir))
 
 
+def discrepancy_sources_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare components that explain wrong totals, per vendor."""
+    inputs = _in.read_inputs(spark, data_dir)
+    return insights.discrepancy_sources_by_vendor(_in.reconciled(inputs), inputs.vendors)
+
+
+# --------------------------------------------------------- rides and arrivals
+def speed_outlier_share_by_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips rejected as too fast per pair of zones."""
+    return rides.speed_outlier_share_by_zone_pair(stage_trips(spark, data_dir))
+
+
+def peak_trips_in_progress_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rides under way at once on each day, and when."""
+    return rides.peak_trips_in_progress_by_day(stage_trips(spark, data_dir))
+
+
+def cab_surplus_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cabs set free and taken per zone and hour, with their balance since midnight."""
+    return rides.cab_surplus_by_zone_hour(stage_trips(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, the rows that come too late for the lookback of its load."""
+    return arrivals.late_arrival_report(_in.read_inputs(spark, data_dir).raw)
+
+
+def reversal_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files after the charge its reversal arrives."""
+    return arrivals.reversal_lag_report(stored_cleaned(spark, data_dir), _in.read_inputs(spark, data_dir).raw)
+
+
+def corrected_trip_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides charged under several totals, with the revenue counted too much."""
+    return arrivals.corrected_trip_overcount(_in.read_inputs(spark, data_dir).raw)
+
+
 # ------------------------------------------------------- cleaning and profiles
 def rejected_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw trips the outlier rules drop, with the first broken
@@ -184,8 +221,6 @@ def file_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_trips_by_zone_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trip keys per pickup date and zone."""
-    from meterlake.operators.staging import stage_trips as _stage
-
     return profiling.approx_distinct_trips_by_zone_day(_stage(_in.read_inputs(spark, data_dir).raw))
 
 
@@ -200,17 +235,6 @@ def approx_top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------------- checks
-def _parents(inputs: _in.TripInputs) -> dict:
-    return {
-        "VendorID": (inputs.vendors, "id"),
-        "RatecodeID": (inputs.rate_codes, "id"),
-        "store_and_fwd_flag": (inputs.store_flags, "flag"),
-        "payment_type": (inputs.payment_types, "id"),
-        "PULocationID": (inputs.raw_zones, "locationid"),
-        "DOLocationID": (inputs.raw_zones, "locationid"),
-    }
-
-
 def _code_tables(inputs: _in.TripInputs) -> dict:
     return {
         "meter_vendors": (inputs.vendors, "id"),
@@ -233,7 +257,7 @@ def raw_trip_accepted_values_check(spark: SparkSession, data_dir: str) -> DataFr
 def raw_trip_relationship_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw codes and zone ids with no row in their lookup, with counts."""
     inputs = _in.read_inputs(spark, data_dir)
-    return quality.raw_trip_relationship_check(inputs.raw, _parents(inputs))
+    return quality.raw_trip_relationship_check(inputs.raw, _in.code_parents(inputs))
 
 
 def code_usage_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +283,14 @@ def raw_trip_not_before_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_trip_not_before_check(_in.read_inputs(spark, data_dir).raw)
 
 
+def monthly_file_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every declared raw check on each monthly file alone; in strict mode a failed
+    check raises instead."""
+    inputs = _in.read_inputs(spark, data_dir)
+    report = file_gate.file_checks(inputs.raw, _in.code_parents(inputs))
+    return require_passed(report) if strict else report
+
+
 def zone_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven checks of the zone lookup and its enrichment."""
     return quality.zone_lookup_check(_in.read_inputs(spark, data_dir).raw_zones)
@@ -304,28 +336,28 @@ def mart_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_speed_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent fact trips faster than 100 mph or below 0."""
-    return quality.check_recent_speed(_fact(spark, data_dir))
+    return quality.check_recent_speed(recent_fact(spark, data_dir))
 
 
 def recent_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent reconciled trips whose calculated total is not the sum of its parts."""
-    return quality.check_recent_total(_in.reconciled(_in.read_inputs(spark, data_dir)))
+    return quality.check_recent_total(reconciled_trips(quality.recent_raw_trips(_in.read_inputs(spark, data_dir).raw)))
 
 
 def recent_row_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned and flagged recent row counts when they differ."""
-    cleaned = stored_cleaned(spark, data_dir)
+    cleaned = recent_cleaned(spark, data_dir)
     return quality.check_recent_row_parity(cleaned, _flag_trips(cleaned))
 
 
 def recent_flags_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent flagged trips with a null flag."""
-    return quality.check_recent_flags(_flag_trips(stored_cleaned(spark, data_dir)))
+    return quality.check_recent_flags(_flag_trips(recent_cleaned(spark, data_dir)))
 
 
 def recent_unique_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent cleaned trip keys held by more than one row."""
-    return quality.check_recent_unique(stored_cleaned(spark, data_dir))
+    return quality.check_recent_unique(recent_cleaned(spark, data_dir))
 
 
 # ------------------------------------------------------------------- loading
@@ -352,6 +384,6 @@ def load_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_monthly_trip_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every monthly file, in month order, to a stored raw table and
     return that table."""
-    raw = _in.read_inputs(spark, data_dir).files
+    raw = _in.read_inputs(spark, data_dir).raw
     target = f"{new_workspace(spark, 'raw')}/yellow_trips"
     return land_monthly_files(spark, raw, target)

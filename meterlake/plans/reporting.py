@@ -1,4 +1,4 @@
-"""Logging of check results during loads."""
+"""What loads do with check results: log them, or stop."""
 
 from __future__ import annotations
 
@@ -17,3 +17,15 @@ def log_failures(what: str, checks: DataFrame) -> int:
     for row in failing:
         log.warning("%s check failed: %s", what, row.asDict())
     return len(failing)
+
+
+class FailedChecks(RuntimeError):
+    """Checks failed in a run that must not go on with bad data."""
+
+
+def require_passed(checks: DataFrame) -> DataFrame:
+    """Return ``checks``, or raise :class:`FailedChecks` naming those that failed."""
+    failing = checks.where(F.col("status") == "fail").collect()
+    if failing:
+        raise FailedChecks("; ".join(str(row.asDict()) for row in failing))
+    return checks

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.operators.arrivals import LOOKBACK_DAYS
 from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.dimensions import lookup_sizes
 from meterlake.operators.enrichment import build_fact
@@ -27,8 +28,7 @@ from meterlake.operators.staging import reconciled_trips
 from meterlake.plans.inputs import TripInputs
 from meterlake.schemas import CLEANED_SCHEMA, FACT_SCHEMA
 from meterlake.sources.storage import VersionedTable, new_workspace
-
-LOOKBACK_DAYS = 35
+from meterlake.sources.trips import land_monthly_file, landed_months, read_raw_table
 
 
 def lookback_bound(latest: dt.datetime | None, days: int = LOOKBACK_DAYS) -> dt.datetime | None:
@@ -48,14 +48,16 @@ def lookback_bound(latest: dt.datetime | None, days: int = LOOKBACK_DAYS) -> dt.
 
 @dataclass
 class TripStore:
-    """The cleaned and fact tables under one folder."""
+    """The cleaned and fact tables under one folder, or the cleaned table in
+    another one, where it serves other facts too."""
 
     spark: SparkSession
     root: str
+    cleaned_root: str | None = None
 
     @property
     def cleaned(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/cleaned_trips", CLEANED_SCHEMA, "meter_on")
+        return VersionedTable(self.spark, f"{self.cleaned_root or self.root}/cleaned_trips", CLEANED_SCHEMA, "meter_on")
 
     @property
     def fact(self) -> VersionedTable:
@@ -91,8 +93,20 @@ def _months(props: dict) -> list[str]:
     return list(props.get("loaded_months", []))
 
 
+def _latest(table: VersionedTable, not_after: dt.datetime | None) -> dt.datetime | None:
+    """The latest pickup in ``table``, or ``not_after`` if that is earlier: a meter
+    whose clock runs years ahead must not move the lookback past all real trips."""
+    latest = table.max_value("meter_on")
+    return latest if latest is None or not_after is None else min(latest, not_after)
+
+
 def load_cleaned_month(
-    store: TripStore, raw: DataFrame, month: dt.date, lookback_days: int = LOOKBACK_DAYS, hook=None
+    store: TripStore,
+    raw: DataFrame,
+    month: dt.date,
+    lookback_days: int = LOOKBACK_DAYS,
+    hook=None,
+    not_after: dt.datetime | None = None,
 ) -> dt.datetime | None:
     """One incremental run of the cleaned table for the file of ``month``.
 
@@ -104,7 +118,7 @@ def load_cleaned_month(
     """
     table = store.cleaned
     rows = raw.where(F.col("file_month") <= F.lit(month))
-    latest = table.max_value("meter_on")
+    latest = _latest(table, not_after)
     window_start = None if latest is None else latest - dt.timedelta(days=lookback_days)
     bound = lookback_bound(latest, lookback_days)
     if bound is not None:
@@ -131,6 +145,7 @@ def load_fact_month(
     fact_of: Callable[[DataFrame], DataFrame],
     lookback_days: int = LOOKBACK_DAYS,
     hook=None,
+    not_after: dt.datetime | None = None,
 ) -> None:
     """One incremental run of the fact after the cleaned run of ``month``.
 
@@ -141,7 +156,7 @@ def load_fact_month(
     keeping the window.
     """
     table = store.fact
-    bound = lookback_bound(table.max_value("meter_on"), lookback_days)
+    bound = lookback_bound(_latest(table, not_after), lookback_days)
     if bound is None:
         cleaned = store.cleaned.read()
     else:
@@ -153,12 +168,6 @@ def load_fact_month(
     table.upsert(fact, ["trip_id"], properties={"loaded_months": months}, hook=hook)
 
 
-def landed_months(raw: DataFrame) -> list[dt.date]:
-    from meterlake.sources.trips import landed_months as _landed
-
-    return _landed(raw)
-
-
 def load_incremental(
     store: TripStore,
     inputs: TripInputs,
@@ -176,7 +185,7 @@ def load_incremental(
     writes; raising from it stops the load there.
     """
     fact_of = _fact_builder(inputs) if with_fact else None
-    for month in landed_months(inputs.files):
+    for month in landed_months(inputs.raw):
         key = month.isoformat()
         if month in again or key not in _months(store.cleaned.properties()):
             _call(hook, f"cleaned:{key}")
@@ -187,19 +196,96 @@ def load_incremental(
     return store
 
 
+def refresh_cleaned(store: TripStore, inputs: TripInputs) -> None:
+    """Replace the cleaned table by one built from every raw row."""
+    months = [m.isoformat() for m in landed_months(inputs.raw)]
+    store.cleaned.overwrite(
+        clean_trips(reconciled_trips(inputs.raw)),
+        properties={"loaded_months": months, "window_starts": {}},
+    )
+
+
+def refresh_fact(store: TripStore, inputs: TripInputs) -> None:
+    """Replace the fact by one built from the whole stored cleaned table."""
+    months = _months(store.cleaned.properties())
+    fact = _fact_builder(inputs)(flag_trips(store.cleaned.read()))
+    store.fact.overwrite(fact, properties={"loaded_months": months})
+
+
 def full_refresh(store: TripStore, inputs: TripInputs) -> TripStore:
     """Rebuild both tables from every raw row, with no lookback, replacing them.
 
     The fact is built from the stored cleaned table, which cuts the lineage
     between the two writes.
     """
-    months = [m.isoformat() for m in landed_months(inputs.files)]
-    store.cleaned.overwrite(
-        clean_trips(reconciled_trips(inputs.raw)),
-        properties={"loaded_months": months, "window_starts": {}},
+    refresh_cleaned(store, inputs)
+    refresh_fact(store, inputs)
+    return store
+
+
+def update_from_file(
+    store: TripStore, lookups: TripInputs, path: str, month: dt.date, raw_table: str
+) -> TripStore:
+    """One monthly run on lasting tables: land the plain file at ``path`` as the
+    batch of ``month`` and bring the cleaned table and the fact up to date.
+
+    The raw table, the cleaned table and the fact stay between runs.  A month
+    delivered again is loaded again, so rows added to it arrive; its repeated rows
+    share their keys and change nothing.  Pickups dated after the month do not move
+    the lookback.  A run that stopped can be run again as it is.
+    """
+    month = month.replace(day=1)
+    spark = store.spark
+    land_monthly_file(spark, path, month, raw_table)
+    raw = read_raw_table(spark, raw_table)
+    month_end = dt.datetime.combine((month + dt.timedelta(days=31)).replace(day=1), dt.time())
+    load_cleaned_month(store, raw, month, not_after=month_end)
+    load_fact_month(store, month, _fact_builder(lookups), not_after=month_end)
+    return store
+
+
+def _date_prints(df: DataFrame, suffix: str) -> DataFrame:
+    """Per pickup date, how many rows there are and two combined hashes of them."""
+    # A hash skips nulls; the flags tell which columns they stood in.
+    row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    return (
+        df.select(F.to_date("meter_on").alias("date"), row.alias("row"))
+        .groupBy("date")
+        .agg(
+            F.struct(
+                F.count(F.lit(1)).alias("rows"),
+                F.bit_xor("row").alias("mixed"),
+                F.sum(F.col("row").cast("decimal(20,0)")).alias("total"),
+            ).alias(f"print_{suffix}")
+        )
     )
+
+
+def differing_dates(stored: DataFrame, wanted: DataFrame) -> list[dt.date]:
+    """The pickup dates on which two versions of a table hold different rows."""
+    both = _date_prints(stored, "stored").join(_date_prints(wanted, "wanted"), "date", "full_outer")
+    rows = both.where(~F.col("print_stored").eqNullSafe(F.col("print_wanted"))).select("date").collect()
+    return sorted(r[0] for r in rows)
+
+
+def repair_drift(store: TripStore, inputs: TripInputs) -> TripStore:
+    """Bring incrementally loaded tables to what a full refresh would hold.
+
+    Adds the trips that the lookback skipped, and renews values, flags and labels
+    that are out of date.  Both versions are reduced to one fingerprint per pickup
+    date, and only dates that differ are written; a second repair writes nothing.
+    Copies and reversals of a trip share its pickup time, so a date can be rebuilt
+    from its own rows.
+    """
+    dates = differing_dates(store.cleaned.read(), clean_trips(reconciled_trips(inputs.raw)))
+    if dates:
+        rows = inputs.raw.where(F.to_date("tpep_pickup_datetime").isin(dates))
+        store.cleaned.replace_partitions(clean_trips(reconciled_trips(rows)), dates=dates)
     fact_of = _fact_builder(inputs)
-    store.fact.overwrite(fact_of(flag_trips(store.cleaned.read())), properties={"loaded_months": months})
+    dates = differing_dates(store.fact.read(), fact_of(flag_trips(store.cleaned.read())))
+    if dates:
+        cleaned = store.cleaned.read(dates=[d.isoformat() for d in dates])
+        store.fact.replace_partitions(fact_of(flag_trips(cleaned)), dates=dates)
     return store
 
 

@@ -2,56 +2,106 @@
 
 Reports are served from the stored fact, as a warehouse would: the cleaned
 table and the fact are built once per snapshot of the inputs (a full refresh)
-and every report job reads the stored fact instead of re-deriving it from raw
-rows.  A snapshot is identified by the paths, sizes and modification times of
-the input files, so changed inputs get tables of their own.
+and every report job reads them instead of re-deriving them from raw rows.  A
+snapshot is identified by the input files' paths, sizes and modification times
+and by the version of the rules, so changed inputs or rules get tables of their
+own.  The cleaned table depends on the raw trips alone.
 """
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.plans.inputs import INPUT_TABLES, TripInputs, read_inputs
-from meterlake.plans.tables import TripStore, full_refresh
-from meterlake.sources.storage import _FileSystem, shared_root
+from meterlake.operators.quality import RECENT_DAYS
+from meterlake.plans.inputs import TripInputs, read_inputs
+from meterlake.plans.tables import TripStore, refresh_cleaned, refresh_fact
+from meterlake.sources.storage import VersionedTable, shared_root
 
+# Raise this whenever staging, cleaning, flagging or enrichment give other rows.
+RULES_VERSION = 2
 
-def snapshot_id(spark: SparkSession, data_dir: str) -> str:
-    """Digest of every input file's path, size and modification time."""
-    d = data_dir.rstrip("/")
-    fs = _FileSystem(spark, d)
-    entries = []
-    for table in INPUT_TABLES:
-        path = fs.path(f"{d}/{table}.parquet")
-        files = fs.fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
+LOOKUP_TABLES = ["taxi_zones", "meter_vendors", "rate_codes", "payment_types", "store_flags"]
+
+
+def snapshot_id(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """Digest of every input file's path, size and modification time.
+
+    Spark lists the files and hashes them; their contents are not read.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load([f"{data_dir.rstrip('/')}/{t}.parquet" for t in tables])
+        .select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    )
+    n, mixed, total = files.agg(
+        F.count("file"), F.hex(F.bit_xor("file")), F.hex(F.bit_xor(F.xxhash64("file")))
+    ).first()
+    return f"v{RULES_VERSION}-{n}-{mixed}{total}".lower()
+
+
+def _built(table: VersionedTable, build: Callable[[], None]) -> None:
+    if table.version():
+        return
+    try:
+        build()
+    except RuntimeError:
+        # Another job may have stored the same table meanwhile; then use that one.
+        if not table.version():
+            raise
+
+
+def _cleaned_root(spark: SparkSession, data_dir: str) -> str:
+    return f"{shared_root(spark)}/meterlake/warehouse/{snapshot_id(spark, data_dir, ['yellow_trips'])}"
+
+
+def _with_cleaned(spark: SparkSession, root: str, cleaned_root: str, inputs: TripInputs) -> TripStore:
+    store = TripStore(spark, root, cleaned_root)
+    _built(store.cleaned, lambda: refresh_cleaned(store, inputs))
+    return store
 
 
 def stored_tables(spark: SparkSession, data_dir: str, inputs: TripInputs | None = None) -> TripStore:
-    """The cleaned and fact tables for the current input snapshot, built by a
-    full refresh the first time they are asked for."""
-    root = f"{shared_root(spark)}/meterlake/warehouse/{snapshot_id(spark, data_dir)}"
-    store = TripStore(spark, root)
-    if store.fact.is_empty():
-        try:
-            full_refresh(store, inputs or read_inputs(spark, data_dir))
-        except RuntimeError:
-            # Another job built the same snapshot at the same time; use its tables.
-            if store.fact.is_empty():
-                raise
+    """The cleaned and fact tables for the current input snapshot, built the first
+    time they are asked for."""
+    inputs = inputs or read_inputs(spark, data_dir)
+    cleaned_root = _cleaned_root(spark, data_dir)
+    root = f"{cleaned_root}/{snapshot_id(spark, data_dir, LOOKUP_TABLES)}"
+    store = _with_cleaned(spark, root, cleaned_root, inputs)
+    _built(store.fact, lambda: refresh_fact(store, inputs))
     return store
 
 
+def _cleaned_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+    root = _cleaned_root(spark, data_dir)
+    return _with_cleaned(spark, root, root, read_inputs(spark, data_dir)).cleaned
+
+
+def recent_partitions(table: VersionedTable, days: int = RECENT_DAYS) -> DataFrame:
+    """The rows of the latest ``days`` + 1 pickup dates; no other partition is read."""
+    latest = table.latest_date()
+    return table.read(since=None if latest is None else latest - dt.timedelta(days=days))
+
+
 def stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact of the current input snapshot."""
     return stored_tables(spark, data_dir).fact.read()
 
 
+def recent_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent dates of the stored fact."""
+    return recent_partitions(stored_tables(spark, data_dir).fact)
+
+
 def stored_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored cleaned table of the current input snapshot."""
-    return stored_tables(spark, data_dir).cleaned.read()
+    """The stored cleaned table of the current raw trips."""
+    return _cleaned_table(spark, data_dir).read()
+
+
+def recent_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent dates of the stored cleaned table."""
+    return recent_partitions(_cleaned_table(spark, data_dir))

@@ -266,13 +266,17 @@ class VersionedTable:
         _call(hook, "written")
         return self._commit(parts, {**(properties or {})}, expected)
 
-    def replace_partitions(self, df: DataFrame, properties: dict | None = None, hook=None) -> int:
-        """Replace every date partition that ``df`` has rows for by those rows."""
+    def replace_partitions(
+        self, df: DataFrame, properties: dict | None = None, hook=None, dates: Sequence[dt.date] = ()
+    ) -> int:
+        """Replace every date partition that ``df`` has rows for by those rows; a
+        partition listed in ``dates`` that has none any more is dropped."""
         expected = self.version()
         run_dir = self._run_dir()
         new_parts = self._write_partitions(df, run_dir)
         _call(hook, "written")
-        parts = {**self.partitions(), **new_parts}
+        gone = {d.isoformat() for d in dates}
+        parts = {d: run for d, run in self.partitions().items() if d not in gone} | new_parts
         props = {**self.properties(), **(properties or {})}
         self.touched_dates = sorted(new_parts)
         return self._commit(parts, props, expected)

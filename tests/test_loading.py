@@ -8,8 +8,16 @@ from decimal import Decimal
 import pytest
 
 from meterlake.plans.inputs import TripInputs
-from meterlake.plans.loading import _StopOnce, drift_between
-from meterlake.plans.tables import full_refresh, load_incremental, lookback_bound, new_store
+from meterlake.operators.arrivals import late_arrival_report
+from meterlake.plans.loading import drift_between
+from meterlake.plans.tables import (
+    full_refresh,
+    load_incremental,
+    lookback_bound,
+    new_store,
+    repair_drift,
+    update_from_file,
+)
 from meterlake.sources.storage import StepStop
 from tests.rows import code_frames, negated, raw_frame, trip, zones_frame
 
@@ -77,22 +85,28 @@ def test_empty_target_loads_everything(spark):
     assert store.cleaned.read().count() == 3
 
 
+def stop_at(wanted):
+    def hook(step):
+        if step == wanted:
+            raise StepStop(step)
+
+    return hook
+
+
 def test_restart_after_stop_equals_uninterrupted(spark):
     inputs = _inputs(spark, FEB_ROWS + MAR_ROWS)
     expected = sorted(tuple(r) for r in load_incremental(new_store(spark), inputs).fact.read().collect())
     for step in ("cleaned:2025-03-01:staged", "cleaned:2025-03-01:written", "fact:2025-03-01:written", "fact:2025-03-01"):
         store = new_store(spark)
         with pytest.raises(StepStop):
-            load_incremental(store, inputs, hook=_StopOnce(step))
+            load_incremental(store, inputs, hook=stop_at(step))
         load_incremental(store, inputs)
         assert sorted(tuple(r) for r in store.fact.read().collect()) == expected, step
 
 
 def test_late_arrivals_per_file(spark):
-    from meterlake.plans.loading import late_arrivals
-
     inputs = _inputs(spark, FEB_ROWS + MAR_ROWS)
-    got = {r.file_month: r for r in late_arrivals(spark, inputs).collect()}
+    got = {r.file_month: r for r in late_arrival_report(inputs.raw).collect()}
     assert (got[FEB].rows_landed, got[FEB].window_start, got[FEB].rows_late) == (2, None, 0)
     mar = got[MAR]
     assert mar.rows_landed == 5
@@ -121,3 +135,40 @@ def test_plain_monthly_files_get_their_month(spark, tmp_path):
     rows = read_raw_table(spark, f"{tmp_path}/raw").collect()
     assert sorted((r.file_month, r.cbd_congestion_fee) for r in rows if r.file_month == FEB) == [(FEB, 0.75)] * 2
     assert [r.cbd_congestion_fee for r in rows if r.file_month == dt.date(2024, 12, 1)] == [None, None]
+
+
+def as_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_repair_equals_a_refresh_and_leaves_the_rest(spark):
+    inputs = _inputs(spark, FEB_ROWS + MAR_ROWS)
+    store = load_incremental(new_store(spark), inputs)
+    untouched = store.fact.partitions()["2025-02-28"]
+    repair_drift(store, inputs)
+    refreshed = full_refresh(new_store(spark), inputs)
+    assert as_rows(store.fact.read()) == as_rows(refreshed.fact.read())
+    assert as_rows(store.cleaned.read()) == as_rows(refreshed.cleaned.read())
+    assert store.fact.partitions()["2025-02-28"] == untouched
+
+    versions = store.cleaned.version(), store.fact.version()
+    repair_drift(store, inputs)
+    assert (store.cleaned.version(), store.fact.version()) == versions
+
+
+def test_lasting_tables_take_file_after_file(spark, tmp_path):
+    # Made-up deliveries: one meter runs years ahead, and March comes twice.
+    ahead = at(dt.datetime(2079, 5, 1, 9), total_amount=70.0)
+    inputs = _inputs(spark, [])
+    store = new_store(spark)
+
+    def deliver(name, month, rows):
+        raw_frame(spark, rows).drop("file_month").write.parquet(f"{tmp_path}/{name}")
+        update_from_file(store, inputs, f"{tmp_path}/{name}", month, f"{tmp_path}/raw")
+        return sorted(float(r.total_amount) for r in store.fact.read().collect())
+
+    assert deliver("feb", FEB, [*FEB_ROWS, ahead]) == [40, 50, 70]
+    march = at(dt.datetime(2025, 3, 9, 9), total_amount=60.0)
+    assert deliver("mar", MAR, [march]) == [40, 50, 60, 70]
+    added = at(dt.datetime(2025, 3, 2, 9), total_amount=61.0)
+    assert deliver("mar-again", MAR, [march, added]) == [40, 50, 60, 61, 70]
