@@ -168,10 +168,14 @@ class VersionedTable:
         if dates is not None:
             wanted = set(dates)
             keys = [k for k in keys if k in wanted]
-        if not keys:
+        return self._scan({k: parts[k] for k in keys})
+
+    def _scan(self, parts: dict[str, str]) -> DataFrame:
+        """The rows of the given date partitions, each in its run directory."""
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
         by_root: dict[str, list[str]] = {}
-        for k in keys:
+        for k in sorted(parts):
             by_root.setdefault(parts[k], []).append(k)
         with_part = T.StructType([*self.schema.fields, T.StructField(_PART, T.StringType())])
         out = None
@@ -200,13 +204,8 @@ class VersionedTable:
         return self.read(dates=[last.isoformat()]).agg(F.max(column)).first()[0]
 
     # ----------------------------------------------------------------- writes
-    def _stage(self, df: DataFrame, run_dir: str, name: str) -> tuple[DataFrame, list[str]]:
-        """Write ``df`` once, partitioned by date, and read it back.
-
-        Staging cuts the lineage (a lost executor recomputes from the staged
-        files, not from the raw data) and tells which dates the rows touch
-        from the directory listing alone.
-        """
+    def _write_partitions(self, df: DataFrame, run_dir: str, name: str = "data") -> dict[str, str]:
+        """Write ``df`` partitioned by date; the folder of every date it has rows for."""
         target = f"{run_dir}/{name}"
         (
             df.select(*self.schema.fieldNames())
@@ -216,24 +215,6 @@ class VersionedTable:
             .partitionBy(_PART)
             .parquet(target)
         )
-        dates = sorted(
-            n.split("=", 1)[1] for n in self._fs.list_names(target) if n.startswith(f"{_PART}=")
-        )
-        staged = (
-            self.spark.read.parquet(target).select(*self.schema.fieldNames()) if dates else None
-        )
-        return staged, dates
-
-    def _write_partitions(self, df: DataFrame, run_dir: str) -> dict[str, str]:
-        target = f"{run_dir}/data"
-        (
-            df.select(*self.schema.fieldNames())
-            .withColumn(_PART, F.to_date(F.col(self.date_of)).cast("string"))
-            .hint("rebalance", _PART)
-            .write.mode("errorifexists")
-            .partitionBy(_PART)
-            .parquet(target)
-        )
         return {
             n.split("=", 1)[1]: target for n in self._fs.list_names(target) if n.startswith(f"{_PART}=")
         }
@@ -296,36 +277,42 @@ class VersionedTable:
         first) the stored and the new row of a key compete and the best one
         stays, which makes replaying a batch harmless.
 
-        Only the date partitions the batch touches are read and rewritten.
+        The batch is written first, which cuts the lineage: a lost executor
+        recomputes from these files, not from the raw data.  Dates new to the table
+        are published from them as they are; only stored dates that the batch
+        touches are read and rewritten.
         """
         expected = self.version()
         run_dir = self._run_dir()
-        staged, dates = self._stage(batch, run_dir, "batch")
-        self.touched_dates = dates
+        batch_parts = self._write_partitions(batch, run_dir, "batch")
+        self.touched_dates = sorted(batch_parts)
         _call(hook, "staged")
-        if staged is None:
-            props = {**self.properties(), **(properties or {})}
-            return self._commit(self.partitions(), props, expected)
-        old = self.read(dates=dates)
+        stored = self.partitions()
+        # Copies within the batch still compete when there is a preference.
+        to_merge = {d: run for d, run in batch_parts.items() if d in stored or prefer is not None}
+        new_parts = {d: run for d, run in batch_parts.items() if d not in to_merge}
+        if to_merge:
+            new_parts |= self._write_partitions(self._merged(to_merge, keys, prefer), run_dir)
+        _call(hook, "written")
+        props = {**self.properties(), **(properties or {})}
+        version = self._commit({**stored, **new_parts}, props, expected)
+        # Merged dates were staged by this run and are no longer needed there.
+        for d, run in to_merge.items():
+            self._fs.delete(f"{run}/{_PART}={d}")
+        return version
+
+    def _merged(self, staged_parts: dict[str, str], keys: Sequence[str], prefer: Sequence[Column] | None) -> DataFrame:
+        """The staged rows of some dates merged with the stored rows of the same dates."""
+        staged = self._scan(staged_parts)
+        old = self.read(dates=list(staged_parts))
         if prefer is None:
             # A null key part equals another null, as in a grouping.
             new_keys = staged.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
             same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
-            merged = old.join(new_keys, same, "left_anti").unionByName(staged)
-        else:
-            both = old.unionByName(staged)
-            w = Window.partitionBy(*keys).orderBy(*prefer)
-            merged = (
-                both.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-            )
-        new_parts = self._write_partitions(merged, run_dir)
-        _call(hook, "written")
-        parts = {**self.partitions(), **new_parts}
-        props = {**self.properties(), **(properties or {})}
-        version = self._commit(parts, props, expected)
-        # The staged copy was made by this run and is no longer needed.
-        self._fs.delete(f"{run_dir}/batch")
-        return version
+            return old.join(new_keys, same, "left_anti").unionByName(staged)
+        best = Window.partitionBy(*keys).orderBy(*prefer)
+        ranked = old.unionByName(staged).withColumn("_rank", F.row_number().over(best))
+        return ranked.where("_rank = 1").drop("_rank")
 
     def set_properties(self, properties: dict) -> int:
         """Publish a new version that only changes the table's properties."""
