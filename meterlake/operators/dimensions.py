@@ -5,39 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it is proven to be at most this many rows;
-# a larger one is left to the planner (a shuffled join).
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def lookup_sizes(lookups: dict[str, DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, int]:
-    """Row counts of several lookups, each capped at ``max_rows + 1``, in one job.
-
-    Reading at most ``max_rows + 1`` rows per lookup costs next to nothing and
-    proves whether a lookup is small enough to broadcast.
-    """
-    parts = [
-        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
-        for name, df in lookups.items()
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r["name"]: int(r["n"]) for r in union.collect()}
-
-
-def bounded_broadcast(
-    lookup: DataFrame, rows: int | None = None, max_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
-    """Hint ``lookup`` for broadcast when it is proven to hold at most ``max_rows``.
-
-    ``rows`` is a count already taken (see :func:`lookup_sizes`); without it
-    the lookup is counted here.  A lookup that unexpectedly grows falls back to
-    an ordinary shuffled join instead of overloading the executors.
-    """
-    n = rows if rows is not None else lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
 
 def unique_codes(table: DataFrame, key: str, alias_key: str, alias_label: str) -> DataFrame:
     """One description per key, so a repeated key cannot multiply trips.

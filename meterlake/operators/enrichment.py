@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import int_div, whole_seconds_between
-from meterlake.operators.dimensions import bounded_broadcast, lookup_sizes, unique_codes, unique_zones
+from meterlake.operators.dimensions import unique_codes, unique_zones
 from meterlake.schemas import FACT_COLUMNS
 
 FLEX_FARE_PAYMENT = 0
@@ -50,49 +50,33 @@ def add_trip_measures(df: DataFrame) -> DataFrame:
     )
 
 
-def _sizes(sizes: dict[str, int] | None, lookups: dict[str, DataFrame]) -> dict[str, int]:
-    return sizes if sizes is not None else lookup_sizes(lookups)
-
-
 def describe_codes(
     df: DataFrame,
     vendors: DataFrame,
     rate_codes: DataFrame,
     payment_types: DataFrame,
     store_flags: DataFrame,
-    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Vendor, rate-code, payment-type and store-flag labels; ``No match`` when
-    a code has no row or its label is null.  Lookups are size-checked and
-    broadcast, so the trips are never shuffled for them."""
-    tables = {
-        "meter_vendors": vendors,
-        "rate_codes": rate_codes,
-        "payment_types": payment_types,
-        "store_flags": store_flags,
-    }
-    sizes = _sizes(sizes, tables)
+    a code has no row or its label is null.  Spark broadcasts the lookups while
+    their size allows it, so the trips are not shuffled for them."""
     lookups = [
-        ("vendor_id", "meter_vendors", unique_codes(vendors, "id", "_vendor_key", "vendor_name")),
-        ("rate_code_id", "rate_codes", unique_codes(rate_codes, "id", "_rate_key", "rate_code_description")),
-        (
-            "payment_type",
-            "payment_types",
-            unique_codes(payment_types, "id", "_payment_key", "payment_type_description"),
-        ),
-        ("stored_flag", "store_flags", unique_codes(store_flags, "flag", "_flag_key", "stored_flag_description")),
+        ("vendor_id", unique_codes(vendors, "id", "_vendor_key", "vendor_name")),
+        ("rate_code_id", unique_codes(rate_codes, "id", "_rate_key", "rate_code_description")),
+        ("payment_type", unique_codes(payment_types, "id", "_payment_key", "payment_type_description")),
+        ("stored_flag", unique_codes(store_flags, "flag", "_flag_key", "stored_flag_description")),
     ]
     out = df
     labels = []
-    for code, table, lookup in lookups:
+    for code, lookup in lookups:
         key, label = lookup.columns
         left = F.col(code) if code == "stored_flag" else F.col(code).cast("bigint")
-        out = out.join(bounded_broadcast(lookup, sizes[table]), left == F.col(key), "left")
+        out = out.join(lookup, left == F.col(key), "left")
         labels.append(label)
     return out.select(*df.columns, *[F.coalesce(F.col(lb), F.lit(NO_MATCH)).alias(lb) for lb in labels])
 
 
-def attach_zones(df: DataFrame, zones: DataFrame, zone_rows: int | None = None) -> DataFrame:
+def attach_zones(df: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickup and drop-off borough, zone, service zone and status;
     ``No zone match`` when the id has no zone or the label is null."""
     z = unique_zones(zones)
@@ -103,7 +87,7 @@ def attach_zones(df: DataFrame, zones: DataFrame, zone_rows: int | None = None)
             F.col("location_id").alias(f"_{side}_id"),
             *[F.col(c).alias(f"{side}_{c}") for c in ("borough", "zone", "service_zone", "zone_status")],
         )
-        out = out.join(bounded_broadcast(renamed, zone_rows), F.col(id_col) == F.col(f"_{side}_id"), "left")
+        out = out.join(renamed, F.col(id_col) == F.col(f"_{side}_id"), "left")
         labels += [f"{side}_{c}" for c in ("borough", "zone", "service_zone", "zone_status")]
     return out.select(*df.columns, *[F.coalesce(F.col(lb), F.lit(NO_ZONE_MATCH)).alias(lb) for lb in labels])
 
@@ -115,25 +99,9 @@ def build_fact(
     rate_codes: DataFrame,
     payment_types: DataFrame,
     store_flags: DataFrame,
-    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Flagged trips as the 39-column fact, one row per ``trip_id``.
-
-    ``sizes`` holds proven row counts of the lookups (``meter_vendors``,
-    ``rate_codes``, ``payment_types``, ``store_flags``, ``zones``); missing
-    ones are counted here, all in one small job.
-    """
-    if sizes is None:
-        sizes = lookup_sizes(
-            {
-                "meter_vendors": vendors,
-                "rate_codes": rate_codes,
-                "payment_types": payment_types,
-                "store_flags": store_flags,
-                "zones": zones,
-            }
-        )
+    """Flagged trips as the 39-column fact, one row per ``trip_id``."""
     df = add_trip_measures(normalize_rate_code(flagged))
-    df = describe_codes(df, vendors, rate_codes, payment_types, store_flags, sizes)
-    df = attach_zones(df, zones, sizes["zones"])
+    df = describe_codes(df, vendors, rate_codes, payment_types, store_flags)
+    df = attach_zones(df, zones)
     return df.select(*FACT_COLUMNS)

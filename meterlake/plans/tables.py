@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.arrivals import LOOKBACK_DAYS
 from meterlake.operators.cleaning import clean_trips
-from meterlake.operators.dimensions import lookup_sizes
 from meterlake.operators.enrichment import build_fact
 from meterlake.operators.flagging import flag_trips
 from meterlake.operators.staging import reconciled_trips
@@ -69,15 +68,6 @@ def new_store(spark: SparkSession, name: str = "trip-tables") -> TripStore:
 
 
 def _fact_builder(inputs: TripInputs) -> Callable[[DataFrame], DataFrame]:
-    sizes = lookup_sizes(
-        {
-            "meter_vendors": inputs.vendors,
-            "rate_codes": inputs.rate_codes,
-            "payment_types": inputs.payment_types,
-            "store_flags": inputs.store_flags,
-            "zones": inputs.raw_zones,
-        }
-    )
     return lambda flagged: build_fact(
         flagged,
         inputs.zones,
@@ -85,7 +75,6 @@ def _fact_builder(inputs: TripInputs) -> Callable[[DataFrame], DataFrame]:
         inputs.rate_codes,
         inputs.payment_types,
         inputs.store_flags,
-        sizes,
     )
 
 

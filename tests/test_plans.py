@@ -1,5 +1,5 @@
 """The physical plans are the ones intended: built-in expressions only,
-size-checked broadcast lookups, top-1 pruning before the shuffle, and
+broadcast lookups, top-1 pruning before the shuffle, and
 filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
