@@ -63,17 +63,16 @@ def reversal_pairs(cleaned: DataFrame) -> DataFrame:
 def flag_returned(cleaned: DataFrame) -> DataFrame:
     """Mark every row of a reversal group as returned.
 
-    The qualifying groups (a small share of trips) are joined back on the five
-    keys.  Adaptive execution turns this into a broadcast join when they turn
-    out small and otherwise keeps a sort-merge join, splitting a skewed key.
-    A group with a null key never matches, so its rows stay unflagged.
+    Of two fares that cancel out, one is zero or less.  Few trips have such a fare,
+    so only those that share its keys are grouped.  The groups are joined back on the
+    five keys; adaptive execution broadcasts either side while it is small and
+    otherwise keeps a sort-merge join, splitting a skewed key.  A group with a null
+    key never matches, so its rows stay unflagged.
     """
-    keys_present = F.lit(True)
-    for k in REVERSAL_KEYS:
-        keys_present = keys_present & F.col(k).isNotNull()
+    refunds = cleaned.where("fare_amount <= 0").select(*REVERSAL_KEYS).distinct()
     groups = (
-        reversal_groups(cleaned)
-        .where(is_reversal_group() & keys_present)
+        reversal_groups(cleaned.join(refunds, REVERSAL_KEYS, "left_semi"))
+        .where(is_reversal_group())
         .select(*REVERSAL_KEYS, F.lit(True).alias("_returned"))
     )
     joined = cleaned.join(groups, REVERSAL_KEYS, "left")
