@@ -20,40 +20,45 @@ from meterlake.plans.inputs import TripInputs, code_parents, read_inputs
 from meterlake.plans.reporting import FailedChecks, require_passed
 from meterlake.plans.tables import TripStore, load_incremental, new_store
 from meterlake.plans.warehouse import stored_tables
-from meterlake.sources.storage import new_workspace, shared_root
+from meterlake.sources.storage import VersionedTable, new_workspace, shared_root
 from meterlake.sources.trips import append_month, landed_months, month_batch, read_raw_table
 
 log = logging.getLogger("meterlake")
 
 
-def model_relations(store: TripStore) -> dict[str, DataFrame]:
+def model_relations(store: TripStore) -> dict[str, DataFrame | VersionedTable]:
     """The cleaned table, the fact and the six reports over the stored fact."""
     fact = store.fact.read()
-    out = {"clean_trips": store.cleaned.read(), "trip_fact": fact}
+    out = {"clean_trips": store.cleaned, "trip_fact": store.fact}
     for name, (builder, _) in marts.REPORTS.items():
         out[name] = builder(fact)
     return out
 
 
-def publish_views(spark: SparkSession, relations: dict[str, DataFrame], namespace: str | None = None) -> DataFrame:
+def publish_views(spark: SparkSession, relations: dict[str, DataFrame | VersionedTable], namespace: str | None = None) -> DataFrame:
     """Make relations queryable by name in SQL.
 
     Without a namespace they become temporary views of the session.  With one,
-    the namespace is used as given (trimmed), created with its location in the
-    shared folder, and each relation is saved there as a table.  Returns one
-    row per published name with its row count.
+    the namespace is used as given (trimmed) and created with its location in the
+    shared folder.  Stored tables become views there over their own files, so no
+    trip is copied; the small reports are saved as tables.  Each run publishes all of
+    them anew.  Returns one row per published name with its row count.
     """
     published = []
     if namespace is None or not namespace.strip():
-        for name, df in relations.items():
+        for name, relation in relations.items():
+            df = relation.read() if isinstance(relation, VersionedTable) else relation
             df.createOrReplaceTempView(name)
             published.append((None, name))
     else:
         ns = namespace.strip()
         location = f"{shared_root(spark)}/meterlake/catalog/{ns}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION '{location}'")
-        for name, df in relations.items():
-            df.write.mode("overwrite").format("parquet").saveAsTable(f"`{ns}`.`{name}`")
+        for name, relation in relations.items():
+            if isinstance(relation, VersionedTable):
+                spark.sql(f"CREATE OR REPLACE VIEW `{ns}`.`{name}` AS {relation.as_query()}")
+            else:
+                relation.write.mode("overwrite").format("parquet").saveAsTable(f"`{ns}`.`{name}`")
             published.append((ns, name))
     counts = None
     for ns, name in published:

@@ -189,6 +189,20 @@ class VersionedTable:
             out = part if out is None else out.unionByName(part)
         return out
 
+    def as_query(self) -> str:
+        """SQL that reads the current version from its files, for views that outlive the session."""
+        if self.is_empty():
+            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+            return f"SELECT {nothing} WHERE false"
+        by_root: dict[str, list[str]] = {}
+        for day, root in sorted(self.partitions().items()):
+            by_root.setdefault(root, []).append(f"'{day}'")
+        columns = ", ".join(f"`{c}`" for c in self.schema.fieldNames())
+        return " UNION ALL ".join(
+            f"SELECT {columns} FROM parquet.`{root}` WHERE `{_PART}` IN ({', '.join(days)})"
+            for root, days in sorted(by_root.items())
+        )
+
     def latest_date(self) -> dt.date | None:
         keys = sorted(self.partitions())
         return dt.date.fromisoformat(keys[-1]) if keys else None

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import types as T
+
 from meterlake.plans.build import publish_views
 from meterlake.sources.lookups import code_dimensions, read_code_table_csv, read_zones_csv
+from meterlake.sources.storage import VersionedTable, new_workspace
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -55,3 +59,20 @@ def test_publish_views_by_name(spark):
     got = {(r.namespace, r.name): r.rows for r in publish_views(spark, {"sample_model": df}, "  test_space ").collect()}
     assert got == {("test_space", "sample_model"): 2}
     assert spark.sql("SELECT count(*) FROM test_space.sample_model").first()[0] == 2
+
+
+def test_stored_tables_are_published_as_views(spark):
+    schema = T.StructType([T.StructField("at", T.TimestampNTZType()), T.StructField("x", T.IntegerType())])
+    table = VersionedTable(spark, f"{new_workspace(spark, 'views')}/events", schema, "at")
+
+    def published():
+        publish_views(spark, {"events": table}, "view_space")
+        return sorted(r.x for r in spark.table("view_space.events").collect())
+
+    assert published() == []
+    table.overwrite(spark.createDataFrame([(dt.datetime(2025, 1, 1, 9), 1), (dt.datetime(2025, 1, 2, 9), 2)], schema))
+    assert published() == [1, 2]
+    # One date is replaced; the view then reads both folders.
+    table.replace_partitions(spark.createDataFrame([(dt.datetime(2025, 1, 2, 9), 3)], schema))
+    assert published() == [1, 3]
+    assert spark.table("view_space.events").schema["at"].dataType == T.TimestampNTZType()
