@@ -6,10 +6,12 @@ All values are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from meterlake.schemas import CODE_TABLE_SCHEMA, FLAG_TABLE_SCHEMA, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, RAW_ZONE_SCHEMA
+from meterlake.schemas import CODE_TABLE_SCHEMA, FACT_SCHEMA, FLAG_TABLE_SCHEMA, RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA, RAW_ZONE_SCHEMA
 
 BASE = {
     "VendorID": 1,
@@ -99,3 +101,14 @@ def code_frames(spark: SparkSession) -> dict[str, DataFrame]:
             [("Y", "store and forward trip"), ("N", "not a store and forward trip")], FLAG_TABLE_SCHEMA
         ),
     }
+
+
+def fact_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """Fact rows with the given columns; all others are null."""
+    types = {f.name: f.dataType for f in FACT_SCHEMA}
+
+    def value(row: dict, c: str):
+        v = row.get(c)
+        return Decimal(str(v)) if v is not None and isinstance(types[c], T.DecimalType) else v
+
+    return spark.createDataFrame([tuple(value(r, c) for c in FACT_SCHEMA.fieldNames()) for r in rows], FACT_SCHEMA)
