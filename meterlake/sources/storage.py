@@ -156,10 +156,8 @@ class VersionedTable:
     def read(self, since: dt.date | None = None, dates: Sequence[str] | None = None) -> DataFrame:
         """Current rows, optionally only partitions on or after ``since``.
 
-        Each run directory is read once, with a filter on its date partition
-        column that Spark turns into partition pruning, so only the current
-        partitions are listed and scanned; finer filters still reach Parquet
-        as pushed filters.
+        One scan takes the folders of these partitions, however many runs wrote
+        them; finer filters still reach Parquet as pushed filters.
         """
         parts = self.partitions()
         keys = sorted(parts)
@@ -174,20 +172,8 @@ class VersionedTable:
         """The rows of the given date partitions, each in its run directory."""
         if not parts:
             return self.spark.createDataFrame([], self.schema)
-        by_root: dict[str, list[str]] = {}
-        for k in sorted(parts):
-            by_root.setdefault(parts[k], []).append(k)
-        with_part = T.StructType([*self.schema.fields, T.StructField(_PART, T.StringType())])
-        out = None
-        for root, owned in sorted(by_root.items()):
-            part = (
-                self.spark.read.schema(with_part)
-                .parquet(root)
-                .where(F.col(_PART).isin(owned))
-                .select(*self.schema.fieldNames())
-            )
-            out = part if out is None else out.unionByName(part)
-        return out
+        folders = [f"{root}/{_PART}={day}" for day, root in sorted(parts.items())]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def as_query(self) -> str:
         """SQL that reads the current version from its files, for views that outlive the session."""
