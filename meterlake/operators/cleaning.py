@@ -19,7 +19,7 @@ MAX_MPH = 100
 
 
 def _hundredths(distance: Column) -> Column:
-    return (distance * 100).cast("decimal(38,0)")
+    return (distance * 100).cast("bigint")
 
 
 def times_ok(df: DataFrame | None = None) -> Column:
@@ -37,7 +37,7 @@ def speed_ok(max_mph: int = MAX_MPH) -> Column:
     """Average speed below ``max_mph``; false when it cannot be computed."""
     s = whole_seconds_between(F.col("meter_on"), F.col("meter_off"))
     d = _hundredths(F.col("trip_distance"))
-    return F.coalesce((s > 0) & (d * 36 < s.cast("decimal(38,0)") * max_mph), F.lit(False))
+    return F.coalesce((s > 0) & (d * 36 < s * max_mph), F.lit(False))
 
 
 def valid_trip(max_miles: float = MAX_MILES, max_mph: int = MAX_MPH) -> Column:

@@ -31,8 +31,8 @@ def average_speed() -> Column:
     ``distance * 3600 / whole seconds``; null when the distance is zero or
     null or no whole second passes.
     """
-    s = whole_seconds_between(F.col("meter_on"), F.col("meter_off")).cast("decimal(38,0)")
-    d = (F.col("trip_distance") * 100).cast("decimal(38,0)")
+    s = whole_seconds_between(F.col("meter_on"), F.col("meter_off"))
+    d = (F.col("trip_distance") * 100).cast("bigint")
     k = int_div(F.abs(d) * 7200 + F.abs(s), F.abs(s) * 2)
     negative = (d < 0) != (s < 0)
     hundredths = F.when(negative, -k).otherwise(k)

@@ -12,14 +12,17 @@ def file_batch_profile(raw: DataFrame) -> DataFrame:
     """Per landed file: rows, exact repeats, rows dated outside its month and
     its pickup range.
 
-    Exact repeats need distinct whole rows, so rows are first grouped on all
-    columns (partial aggregation folds repeats before the shuffle) and the
-    groups are then added up per file.
+    Repeats are rows equal in every column.  Rows are first grouped by file, pickup
+    and two hashes of all columns, which fold repeats before the shuffle and keep it
+    narrow, and the groups are then added up per file.
     """
     pickup = F.col("tpep_pickup_datetime")
     month_start = F.col("file_month").cast("timestamp_ntz")
     next_month = F.add_months(F.col("file_month"), 1).cast("timestamp_ntz")
-    copies = raw.groupBy(*RAW_TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # A hash skips nulls; the flags tell which columns they stood in.
+    missing = [F.col(c).isNull() for c in RAW_TRIP_COLUMNS]
+    prints = [F.xxhash64(F.lit(seed), *RAW_TRIP_COLUMNS, *missing).alias(f"_print{seed}") for seed in (1, 2)]
+    copies = raw.groupBy("file_month", "tpep_pickup_datetime", *prints).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.groupBy("file_month").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
@@ -46,7 +49,7 @@ def approx_distinct_trips_by_zone_day(staged: DataFrame, lg_config_k: int = 14)
     )
 
 
-def approx_fare_quantiles_by_month(fact: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def approx_fare_quantiles_by_month(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Estimated 50th, 90th and 99th percentile fare per month (Greenwald-Khanna sketch)."""
     q = F.percentile_approx(F.col("fare_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (

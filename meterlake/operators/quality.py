@@ -356,21 +356,19 @@ def _keyed_counts(
     than one row (tuples with a null part left out if ``skip_null_keys``), and
     every row check is summed.
 
-    Two-level aggregation: rows are first grouped by key (partial aggregation
-    before the shuffle), then the per-key counts are added up.
+    Only the keys are shuffled, to count their rows; the row checks are one plain
+    aggregate.
     """
-    per_key = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(cond).alias(name) for name, cond in row_checks.items()],
-    )
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     repeated = F.col("_rows") > 1
     if skip_null_keys:
         for k in keys:
             repeated = repeated & F.col(k).isNotNull()
-    return per_key.agg(
-        F.count_if(repeated).alias(repeated_name),
-        *[F.sum(name).alias(name) for name in row_checks],
-    )
+    counts = per_key.agg(F.count_if(repeated).alias(repeated_name))
+    if row_checks:
+        per_row = df.agg(*[F.count_if(cond).alias(name) for name, cond in row_checks.items()])
+        counts = counts.unionByName(per_row, allowMissingColumns=True)
+    return counts.agg(*[F.sum(name).alias(name) for name in (repeated_name, *row_checks)])
 
 
 def zone_lookup_check(raw_zones: DataFrame) -> DataFrame:
