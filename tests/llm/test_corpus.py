@@ -173,6 +173,20 @@ def test_sources_keep_to_their_weights(spark):
     assert sum(had.values()) > 100
 
 
+def test_long_runs_and_small_weights_stay_below_one_block():
+    for weights in ([2 / 3, 1 / 3], [0.0001, 0.5999, 0.4], [0.07, 0.31, 0.0, 0.62]):
+        rows = [int(w * 60_000) for w in weights]
+        rows[weights.index(0.0) if 0.0 in weights else 0] += 3
+        had = [0] * len(weights)
+        for place, (s, nth, position, release, deadline, balanced) in enumerate(mixing.fair_blocks(weights, rows, 1)):
+            assert position == place and nth == had[s]
+            had[s] += 1
+            if balanced:
+                assert release <= place < deadline
+                assert all(abs(n - w * (place + 1)) < 1 + 1e-9 for n, w in zip(had, weights))
+        assert had == rows
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     r = random.Random(11)
     good = [prose(r, 60) for _ in range(120)]
