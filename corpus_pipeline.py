@@ -2,7 +2,7 @@
 
 Low-quality documents go, one of each group of near duplicates stays, benchmark
 passages are cut out, sources are interleaved by their target weights, and the
-documents are dealt into shards.  Each stage takes the documents that the one
+documents are dealt into shards that keep the mixed order.  Each stage takes the documents that the one
 before it kept, reread from Parquet.
 """
 
@@ -34,13 +34,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order in which every stretch holds the sources by their weights."""
+    """Give the documents positions at which every stretch holds the sources by their weights."""
     return mixed_documents(docs)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard."""
-    return with_shard(docs)
+    """Give every document its shard, and sort each shard by the mixed positions."""
+    return with_shard(docs, order="position")
 
 
 STAGES = [

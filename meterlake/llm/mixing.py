@@ -120,5 +120,5 @@ def mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = No
 
 
 def mixed_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
-    """All ``docs`` sorted in their mixed order, with the columns they came with."""
-    return mixed_order(docs, weights).orderBy("position").select(*docs.columns)
+    """All ``docs`` sorted in their mixed order, with their ``position`` in it beside the columns they came with."""
+    return mixed_order(docs, weights).drop("block", "release", "deadline", "balanced").orderBy("position")

@@ -33,9 +33,15 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
     return F.array_max(F.transform(all_weights, lambda w, i: _draw(key, i.cast("int"), w))).getField("shard")
 
 
-def with_shard(docs: DataFrame, weights: Sequence[float] = (1.0,) * SHARDS, key: str = "doc_id") -> DataFrame:
-    """``docs`` with their ``shard`` (replacing a column of that name), dealt so that a file holds few shards."""
-    return docs.withColumn("shard", shard_of(F.col(key), weights)).hint("rebalance", "shard")
+def with_shard(
+    docs: DataFrame, weights: Sequence[float] = (1.0,) * SHARDS, key: str = "doc_id", order: str | None = None
+) -> DataFrame:
+    """``docs`` with their ``shard`` (replacing a column of that name), dealt so that a file holds few shards.
+
+    With ``order``, each shard's rows are sorted by that column, from file to file.
+    """
+    dealt = docs.withColumn("shard", shard_of(F.col(key), weights))
+    return dealt.orderBy("shard", order) if order else dealt.hint("rebalance", "shard")
 
 
 def shard_listing(docs: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from meterlake.llm import (
     decontaminate,
     language,
@@ -159,6 +160,14 @@ def test_shards(spark, odd):
     assert 0.65 < {r["shard"]: r["count"] for r in weighted}[1] / len(rows) < 0.85
 
 
+def test_corpus_shards_hold_the_mix(spark):
+    docs = frame(spark, [f"text {i}" for i in range(300)], source={i: "ab"[i % 2] for i in range(300)})
+    mixed = corpus_pipeline.mixing(spark, docs, "")
+    place = {r.doc_id: k for k, r in enumerate(mixed.collect())}
+    rows = corpus_pipeline.sharding(spark, mixed, "").collect()
+    assert [(r.shard, place[r.doc_id]) for r in rows] == sorted((r.shard, place[r.doc_id]) for r in rows)
+
+
 def test_sources_keep_to_their_weights(spark):
     texts = ["t"] * 900
     source = {i: None if i % 9 == 0 else "big" if i % 3 else "small" for i in range(900)}
