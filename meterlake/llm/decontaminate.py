@@ -185,16 +185,27 @@ def _search_batches(shared: Broadcast):
     return search
 
 
-def _cut_batches(shared: Broadcast, most: float, text_at: int, chars_at: int | None):
+def _cut_batches(shared: Broadcast | None, most: float, text_at: int, chars_at: int | None):
+    """Cuts what the automaton finds or, without one, the spans in the last column, which goes."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton: ItemAutomaton = shared.value
+        automaton: ItemAutomaton | None = shared.value if shared else None
         for batch in batches:
+            known = None
+            if automaton is None:
+                known = batch.column(batch.num_columns - 1)
+                batch = batch.select(list(range(batch.num_columns - 1)))
             column = batch.column(text_at)
             changed: dict[int, str | None] = {}
             for i, text in enumerate(column):
+                if known is not None and not known[i].is_valid:
+                    continue
                 data, offsets = text_bytes(pa.array([text.as_py()], pa.string()))
                 hashes, start, _ = word_hashes(data, offsets, ALPHANUMERIC)
-                spans, _ = automaton.search(hashes) if len(automaton.vocabulary) else ([], set())
+                if known is not None:
+                    spans = [(s["first"], s["last"]) for s in known[i].as_py()]
+                else:
+                    spans, _ = automaton.search(hashes) if len(automaton.vocabulary) else ([], set())
                 if not spans:
                     continue
                 if sum(b - a + 1 for a, b in spans) > most * len(hashes):
@@ -238,16 +249,29 @@ def without_benchmark(
     A document with more than the share ``most`` of its words in passages is
     dropped; from others the passages are cut, each with the separators that
     follow it, and ``n_chars``, if there is such a column, is counted anew.
+    Passages of all automata are found in the uncut text and judged together.
     """
     spark = docs.sparkSession
     names = docs.columns
     chars_at = names.index("n_chars") if "n_chars" in names else None
-    out = docs
-    for k, automaton in enumerate(_automata(benchmark, window, automaton_words)):
-        source = stored(out, "benchmark-cuts") if k else out
-        cut = _cut_batches(spark.sparkContext.broadcast(automaton), most, names.index("text"), chars_at)
-        out = source.mapInArrow(cut, docs.schema)
-    return out
+    automata = [spark.sparkContext.broadcast(a) for a in _automata(benchmark, window, automaton_words)]
+    if len(automata) == 1:
+        return docs.mapInArrow(_cut_batches(automata[0], most, names.index("text"), chars_at), docs.schema)
+    # Ids may be missing or repeat, so rows get numbers of their own, stored to stay the same.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    texts = rows.select(F.col("_row").alias("doc_id"), "text")
+    found = [texts.mapInArrow(_search_batches(a), _HITS).where("size(spans) > 0").select("doc_id", "spans") for a in automata]
+    spans = (
+        stored(reduce(DataFrame.unionAll, found), "benchmark-spans")
+        .groupBy(F.col("doc_id").alias("_row"))
+        .agg(F.collect_list("spans").alias("lists"))
+        .select("_row", F.expr(_joined_spans("lists")).alias("_spans"))
+    )
+    return (
+        rows.join(spans, "_row", "left")
+        .select(*names, "_spans")
+        .mapInArrow(_cut_batches(None, most, names.index("text"), chars_at), docs.schema)
+    )
 
 
 def _joined_spans(lists: str) -> str:

@@ -110,6 +110,21 @@ def test_benchmark_passages_are_cut(spark):
     assert kept[2].text == "clean" and kept[3].text is None
 
 
+def test_benchmark_cuts_do_not_depend_on_the_number_of_automata(spark):
+    a, b = (" ".join(f"{c}{i}" for i in range(12)) for c in "ab")
+    joint = " ".join([*a.split()[-6:], *b.split()[:6]])
+    rest = " ".join(f"own{i}" for i in range(16))
+    # Two items with 30 per cent of the words each; overlapping items; rows that share an id or have none.
+    texts = [f"{a} {rest} {b}", f"{rest} {rest} {a} {b} {rest}", "clean", f"{rest} {a}", None]
+    docs = frame(spark, texts).selectExpr("if(doc_id < 3, 7L, null) as doc_id", "text", "n_chars")
+    benchmark = spark.createDataFrame(list(enumerate([a, joint, b])), "item_id long, text string")
+    found = [
+        sorted((r.doc_id or 0, r.text or "", r.n_chars) for r in decontaminate.without_benchmark(docs, benchmark, automaton_words=n).collect())
+        for n in (1000, 12)
+    ]
+    assert found[0] == found[1] and len(found[0]) == 4
+
+
 def test_repeated_passages_are_removed_once(spark):
     r = random.Random(7)
     passage = ". ".join(prose(r, 9, 5000) for _ in range(7)) + ". "
