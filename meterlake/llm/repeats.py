@@ -1,13 +1,16 @@
 """Removing passages that repeat across documents.
 
-A text is cut into sentences, and sentences at their commas and every ``LONGEST``
-words, so that a repeated passage falls into the same pieces wherever it stands.  From every piece on, the
+A text is cut into sentences, and sentences at their commas.  Stretches of more
+than ``LONGEST`` words without a mark are cut where a word's hash is the smallest
+around, so that a repeated passage falls into the same pieces wherever it stands,
+but for some words at its ends.  From every piece on, the
 shortest run of at least ``PIECES`` pieces and ``WORDS`` words is hashed.  All
 runs of all documents are joined by hash; the run in the document with the
 smallest id, and there the foremost, is the original.  Pieces covered by any
 other copy of a run are removed.
 
 Capital ASCII letters count as small ones and white space does not matter.
+Chinese characters and Japanese syllables count as words.
 Texts shorter than a run have none and stay as they are, as do null and empty
 texts and documents without an id.  Repeats within a document count too.  Rows
 that repeat an id lose what any of them repeats.
@@ -27,18 +30,66 @@ from meterlake.llm.words import NOT_SPACE, mixed, text_blocks, text_bytes, word_
 
 PIECES = 3
 WORDS = 20
-#: Words after which a piece without a mark ends.
+#: Words up to which a piece without a mark stays whole.
 LONGEST = 16
 
 _END = np.zeros(256, bool)
 _END[[ord(c) for c in ".!?,;:\n"]] = True
+#: Sentence marks and commas of other scripts, as numbers of their first three bytes (the third 0 where there are two).
+_OTHER_ENDS = np.array([int.from_bytes(c.encode().ljust(3, b"\0"), "big") for c in "。、．！？，；：｡।॥؟،؛۔։።፣၊။។"])
+_OTHER_LEADS = np.zeros(256, bool)
+_OTHER_LEADS[_OTHER_ENDS >> 16] = True
+
+
+def _mark_bytes(data: np.ndarray) -> np.ndarray:
+    """Whether a sentence mark or comma begins at each byte."""
+    marks = _END[data]
+    at = np.flatnonzero(_OTHER_LEADS[data])
+    if len(at):
+        padded = np.append(data, np.zeros(2, np.uint8)).astype(np.int64)
+        third = np.where(data[at] < 0xE0, 0, padded[at + 2])
+        marks[at] = np.isin((padded[at] << 16) | (padded[at + 1] << 8) | third, _OTHER_ENDS)
+    return marks
+
+
+def _characters(data: np.ndarray) -> np.ndarray:
+    """First bytes of the characters that count as words: ideographs and kana."""
+    at = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    return at[(data[at] > 0xE3) | (data[np.minimum(at + 1, len(data) - 1)] > 0x80)]
+
+
+def _content_ends(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Words that end a piece within stretches of over ``LONGEST`` words, which begin at ``begins``.
+
+    These are the smallest of some ``LONGEST`` + 1 words in a row by the hash of
+    the word and the one before it.
+    """
+    n = len(hashes)
+    value = mixed(hashes + np.uint64(3) * np.where(begins == np.arange(n), np.uint64(0), np.roll(hashes, 1)))
+    around = np.ones(n, np.int64)
+    left, right = np.ones(n, bool), np.ones(n, bool)
+    for d in range(1, min(LONGEST + 1, n)):
+        near = begins[d:] == begins[:-d]
+        left[:d] = right[n - d :] = False
+        left[d:] &= near & (value[:-d] >= value[d:])
+        right[:-d] &= near & (value[d:] > value[:-d])
+        around += left
+        around += right
+    ends = np.flatnonzero(around > LONGEST)
+    # Words that go round in a circle have such a place in every round; few of these are enough.
+    gap = np.diff(ends, prepend=-n)
+    again = (gap <= LONGEST) & (value[ends] == np.roll(value[ends], 1)) & (begins[ends] == np.roll(begins[ends], 1))
+    k = np.arange(len(ends))
+    turn = k - np.maximum.accumulate(np.where(again, 0, k)) if len(ends) else k
+    return ends[turn % np.maximum(1, LONGEST // gap) == 0]
 
 
 def sentence_runs(
     data: np.ndarray, offsets: np.ndarray, pieces: int = PIECES, words: int = WORDS
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text number, first byte and end byte (exclusive) of every run of sentences."""
-    hashes, start, text = word_hashes(data, offsets, NOT_SPACE)
+    hashes, start, _ = word_hashes(data, np.union1d(offsets, _characters(data)), NOT_SPACE)
+    text = np.searchsorted(offsets, start, "right") - 1
     n = len(hashes)
     empty = np.zeros(0, np.int64)
     if not n:
@@ -47,10 +98,10 @@ def sentence_runs(
     last = text != np.append(text[1:], -1)
     after[last] = offsets[text[last] + 1]
     # A piece ends with a word before whose successor a sentence mark or comma stands.
-    marks = np.concatenate([[0], np.cumsum(_END[data])])
+    marks = np.concatenate([[0], np.cumsum(_mark_bytes(data))])
     ends = last | (marks[after] > marks[start])
     begins = np.maximum.accumulate(np.where(np.append(True, ends[:-1]), np.arange(n), 0))
-    ends |= (np.arange(n) - begins) % LONGEST == LONGEST - 1
+    ends[_content_ends(hashes, begins)] = True
     piece_end = np.flatnonzero(ends) + 1
     piece_first = np.append(0, piece_end[:-1])
     owner = text[piece_first]

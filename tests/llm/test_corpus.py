@@ -137,6 +137,24 @@ def test_repeated_passages_are_removed_once(spark):
     assert found[3].text == own[0][:40] and not found[4].text and found[5].text == ""
 
 
+def test_passages_without_ascii_marks_are_found_at_any_offset():
+    r = random.Random(19)
+
+    def runs(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return set(repeats.sentence_runs(data, np.array([0, len(data)]))[0].tolist())
+
+    chinese = "。".join("".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(9)) for _ in range(8)) + "。"
+    hindi = "। ".join(" ".join(f"क{r.randrange(5000)}" for _ in range(7)) for _ in range(6)) + "। "
+    for passage in (prose(r, 200, 5000), prose(r, 80, 5000), chinese, hindi):
+        for offset in range(64):
+            assert runs(passage) & runs(f"{prose(r, offset, 5000)} {passage} {prose(r, 30, 5000)}")
+    # Words that go round in a circle give no run for each word.
+    assert len(runs("a " * 600)) <= 60 and not runs("") and not runs("one")
+    data = np.frombuffer(b"a b " * 3000, np.uint8)
+    assert len(repeats.sentence_runs(data, np.array([0, len(data)]))[0]) < 500
+
+
 def test_nearest_vectors_match_brute_force(spark):
     random_rows = np.random.default_rng(1)
     x = np.round(random_rows.normal(size=(300, 6)), 1)
