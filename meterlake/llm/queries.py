@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import decontaminate, language, mixing, near_duplicates, personal_data, quality, repeats, secret_scan, sharding, topk
+from meterlake.llm import (
+    collocations,
+    decontaminate,
+    language,
+    lines,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    topk,
+)
 from meterlake.llm.stored import documents
 
 
@@ -61,3 +74,13 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return near_duplicates.near_duplicate_groups(documents(spark, data_dir), words=3, percent=90)
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's lines, and those that an earlier document has."""
+    return lines.line_report(documents(spark, data_dir))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand out most."""
+    return collocations.collocations(documents(spark, data_dir))
