@@ -9,8 +9,10 @@ where this is least.
 pass counts these and their negative border: all phrases that are not proposed,
 but whose parts one word shorter are.  Where a phrase of the border turns out
 frequent, longer ones may have been overlooked, so it is added to the proposals
-and a further pass counts what they newly allow, until nothing is overlooked.  A
-last pass spells the frequent phrases out and counts them by their words.
+and a further pass counts what they newly allow, until nothing is overlooked.
+Phrases are counted by hashes of 64 bits.  A last pass spells the frequent ones
+out; each is looked for only in texts of one ``home``, a number drawn from the whole
+text, so that a phrase that is everywhere is not spelt by every task.
 
 What is proposed is kept in a Bloom filter of fixed size (``bits``).  Phrases found
 in it by chance are counted, too, and change nothing.  The sample decides only how
@@ -25,6 +27,7 @@ words, and ids do not matter.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +44,7 @@ TOP = 2000
 #: Share of the documents that proposes phrases, and the share of the expected count that suffices there.
 SAMPLE, LENIENCE = 0.1, 0.5
 #: Different phrases that a task counts before it hands them on.
-HELD = 2_000_000
+HELD = 1_000_000
 
 _MARKS = b".,;:!?\n\v\f\r"
 _MARK = np.zeros(256, bool)
@@ -49,13 +52,24 @@ _MARK[list(_MARKS)] = True
 _WORD = ~_MARK
 _WORD[list(b" \t")] = False
 
-#: Passed on in place of a filter that holds every phrase.
+#: Without a filter, every phrase counts as proposed.
 _Filter = BloomFilter | None
 
 
-def _phrases(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
-    """For blocks of the texts: bytes, first byte and text number of every word, hashes of the phrases
-    of 1, 2 ... words from each word on, and how many words its piece has from there."""
+class _Block(NamedTuple):
+    """Some texts of a batch; arrays have an entry for each word."""
+
+    data: np.ndarray
+    start: np.ndarray
+    #: Number of the text in the batch, and its home.
+    text: np.ndarray
+    home: np.ndarray
+    #: Hashes of the phrases of 1, 2 ... words that begin with each word, and how many words its piece has from there.
+    phrases: list[np.ndarray]
+    left: np.ndarray
+
+
+def _blocks(batch: pa.RecordBatch, longest: int) -> Iterator[_Block]:
     data, offsets = text_bytes(batch.column("text"))
     lang = batch.column("lang").dictionary_encode()
     names = pa.array([name or "" for name in lang.dictionary.to_pylist()])
@@ -76,7 +90,9 @@ def _phrases(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[np.ndarray,
         for n in range(1, longest):
             phrase = mixed(phrase[:-1] * np.uint64(3) + words[n:]) if len(phrase) > 1 else phrase[:0]
             phrases.append(phrase)
-        yield part, start, low + text, phrases, left
+        first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+        home = (mixed(np.add.reduceat(words, first)) >> np.uint64(48)).astype(np.int32)
+        yield _Block(part, start, low + text, np.repeat(home, np.diff(np.append(first, len(words)))), phrases, left)
 
 
 def _allowed(phrases: list[np.ndarray], left: np.ndarray, proposed: _Filter) -> Iterator[np.ndarray]:
@@ -93,46 +109,52 @@ def _allowed(phrases: list[np.ndarray], left: np.ndarray, proposed: _Filter) ->
 
 
 class _Counts:
-    """Counts of phrases by hash, handed on as rows when there are many."""
+    """Counts and smallest homes of phrases by hash, handed on as rows when there are many."""
 
     def __init__(self) -> None:
-        self.waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.waiting: list[tuple[np.ndarray, ...]] = []
         self.size = 0
 
-    def add(self, phrase: np.ndarray, words: int) -> None:
-        phrase, n = np.unique(phrase, return_counts=True)
-        self.waiting.append((phrase, np.full(len(phrase), words, np.int8), n))
-        self.size += len(phrase)
+    def add(self, phrase: np.ndarray, words: int, home: np.ndarray) -> None:
+        if len(phrase):
+            self.waiting.append(self._summed(phrase, np.full(len(phrase), words, np.int8), home, np.ones(len(phrase), np.int32)))
+            self.size += len(self.waiting[-1][0])
 
-    def rows(self) -> pa.RecordBatch:
-        phrase, words, n = (np.concatenate(c) for c in zip(*self.waiting)) if self.waiting else (np.zeros(0, t) for t in (np.uint64, np.int8, np.int64))
+    @staticmethod
+    def _summed(phrase: np.ndarray, words: np.ndarray, home: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
         order = np.argsort(phrase)
-        phrase, words, n = phrase[order], words[order], n[order]
-        first = np.flatnonzero(np.append(True, phrase[1:] != phrase[:-1])) if len(phrase) else np.zeros(0, np.int64)
-        n = np.add.reduceat(n, first) if len(first) else n
+        phrase = phrase[order]
+        first = np.flatnonzero(np.append(True, phrase[1:] != phrase[:-1]))
+        return phrase[first], words[order[first]], np.minimum.reduceat(home[order], first), np.add.reduceat(n[order], first)
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        if self.waiting:
+            phrase, words, home, n = self._summed(*(np.concatenate(c) for c in zip(*self.waiting)))
+            yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(words), pa.array(home), pa.array(n.astype(np.int64))], ["phrase", "words", "home", "n"])
         self.waiting, self.size = [], 0
-        return pa.RecordBatch.from_arrays([pa.array(phrase[first].view(np.int64)), pa.array(words[first]), pa.array(n.astype(np.int64))], ["phrase", "words", "n"])
 
 
 def _frequent(texts: DataFrame, proposed: _Filter, before: BloomFilter | None, longest: int, least: int, name: str) -> DataFrame:
-    """Hash, words and count of the phrases that occur ``least`` times, of those that ``proposed`` allows and ``before`` did not."""
+    """Hash, words, home and count of the phrases that occur ``least`` times, of those that ``proposed`` allows and ``before`` did not."""
     shared = texts.sparkSession.sparkContext.broadcast((proposed, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proposed, before = shared.value
         counts = _Counts()
         for batch in batches:
-            for _, _, _, phrases, left in _phrases(batch, longest):
-                allowed = _allowed(phrases, left, proposed)
-                known = _allowed(phrases, left, before) if before else (np.zeros(len(p), bool) for p in phrases)
-                for n, (phrase, new, old) in enumerate(zip(phrases, allowed, known), 1):
-                    counts.add(phrase[new & ~old], n)
+            for block in _blocks(batch, longest):
+                allowed = _allowed(block.phrases, block.left, proposed)
+                known = _allowed(block.phrases, block.left, before) if before else (np.zeros(len(p), bool) for p in block.phrases)
+                for n, (phrase, new, old) in enumerate(zip(block.phrases, allowed, known), 1):
+                    new = new & ~old
+                    counts.add(phrase[new], n, block.home[: len(phrase)][new])
                 if counts.size > HELD:
-                    yield counts.rows()
-        yield counts.rows()
+                    yield from counts.rows()
+        yield from counts.rows()
 
-    rows = texts.mapInArrow(count, "phrase long, words tinyint, n long")
-    return stored(rows.groupBy("phrase").agg(F.first("words").alias("words"), F.sum("n").alias("n")).where(F.col("n") >= least), name)
+    rows = texts.mapInArrow(count, "phrase long, words tinyint, home int, n long")
+    total = rows.groupBy("phrase").agg(F.min("words").alias("words"), F.min("home").alias("home"), F.sum("n").alias("n"))
+    return stored(total.where(F.col("n") >= least), name)
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -150,41 +172,44 @@ def _overlooked(frequent: DataFrame, proposed: BloomFilter, longest: int) -> Dat
     return stored(frequent.where(F.col("words") < longest).select("phrase").mapInArrow(new, "phrase long"), "border-phrases")
 
 
-def _spelt(texts: DataFrame, frequent: BloomFilter, longest: int, least: int) -> DataFrame:
+def _at_home(phrase: np.ndarray, home: np.ndarray) -> np.ndarray:
+    return mixed(phrase + home.astype(np.uint64))
+
+
+def _spelt(texts: DataFrame, frequent: DataFrame, longest: int, bits: int) -> DataFrame:
     """``lang``, ``phrase`` and count ``n`` of the frequent phrases; the empty phrase stands for all words."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def rows(found: dict[int, list]) -> pa.RecordBatch:
-        lang, phrase, n = zip(*found.values()) if found else ([], [], [])
-        return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+    def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (_at_home(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()) for batch in batches)
+
+    shared = texts.sparkSession.sparkContext.broadcast(filled_filter(frequent.select("phrase", "home"), homes, bits=bits))
+
+    def rows(hashes: list[int | None], lang: list[str], spelling: list[str], n: list[int]) -> pa.RecordBatch:
+        columns = [pa.array(hashes, pa.uint64()).view(pa.int64()), pa.array(lang, pa.string()), pa.array(spelling, pa.string()), pa.array(n, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["phrase", "lang", "spelling", "all_words"])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, list] = {}
         totals: dict[str, int] = {}
         for batch in batches:
             lang = batch.column("lang").to_pylist()
-            for part, start, text, phrases, left in _phrases(batch, longest):
+            for data, start, text, home, phrases, left in _blocks(batch, longest):
                 for of, n in zip(*(a.tolist() for a in np.unique(text, return_counts=True))):
                     totals[lang[of]] = totals.get(lang[of], 0) + n
-                end = np.append(start[1:], len(part))
-                for n, (phrase, fits) in enumerate(zip(phrases, _allowed(phrases, left, shared.value)), 1):
-                    at = np.flatnonzero(fits)
-                    at = at[shared.value.has(phrase[at])]
-                    hashes, first, times = np.unique(phrase[at], return_index=True, return_counts=True)
-                    for h, k, more in zip(hashes.tolist(), at[first].tolist(), times.tolist()):
-                        if h in found:
-                            found[h][2] += more
-                        else:
-                            words = part[start[k] : end[k + n - 1]].tobytes().rstrip(_MARKS + b" \t").lower().split()
-                            found[h] = [lang[text[k]], b" ".join(words[:n]).decode(), more]
-                if len(found) > HELD // 4:
-                    yield rows(found)
-                    found = {}
-        yield rows(found)
-        yield rows({i: [name, "", n] for i, (name, n) in enumerate(totals.items())})
-
-    counted = texts.mapInArrow(spell, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return stored(counted.where((F.col("n") >= least) | (F.col("phrase") == "")), "frequent-phrases")
+                end = np.append(start[1:], len(data))
+                for n, phrase in enumerate(phrases, 1):
+                    at = np.flatnonzero(left[: len(phrase)] >= n)
+                    at = at[shared.value.has(_at_home(phrase[at], home[at]))]
+                    hashes, first = np.unique(phrase[at], return_index=True)
+                    at = at[first].tolist()
+                    words = [data[start[k] : end[k + n - 1]].tobytes().rstrip(_MARKS + b" \t").lower().split() for k in at]
+                    yield rows(hashes.tolist(), [lang[text[k]] for k in at], [b" ".join(w).decode() for w in words], [0] * len(at))
+        yield rows([None] * len(totals), list(totals), [""] * len(totals), list(totals.values()))
+
+    found = stored(texts.mapInArrow(spell, "phrase long, lang string, spelling string, all_words long"), "spelt-phrases")
+    once = found.where("phrase is not null").groupBy("phrase").agg(F.min("lang").alias("lang"), F.min("spelling").alias("spelling"))
+    totals = found.where("phrase is null").groupBy("lang").agg(F.lit("").alias("phrase"), F.sum("all_words").alias("n"))
+    spelt = frequent.select("phrase", "n").join(once, "phrase").select("lang", F.col("spelling").alias("phrase"), "n")
+    return stored(spelt.union(totals), "frequent-phrases")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, sample: float = SAMPLE, bits: int = BITS) -> DataFrame:
@@ -202,7 +227,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
         before, proposed = proposed, proposed | filled_filter(border, _hashes, bits=bits)
         new = _frequent(texts, proposed, before, longest, least, "counted-phrases")
         every = every.union(new)
-    return _spelt(texts, filled_filter(every.select("phrase"), _hashes, bits=bits), longest, least)
+    return _spelt(texts, every, longest, bits)
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, top: int = TOP, sample: float = SAMPLE, bits: int = BITS) -> DataFrame:

@@ -48,7 +48,7 @@ MATCHES = 2
 #: Ids that are sent to every executor at most; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
-_SLICES = 16
+_SLICES = 256
 
 
 def shingles(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -73,7 +73,9 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for _, _, runs, _ in shingles(batch.column(0), words):
-                total += np.bincount((runs % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                # Few of the counters occur in a block; only these are touched.
+                occurring, n = np.unique(runs & np.uint64(COUNTERS - 1), return_counts=True)
+                total[occurring.astype(np.int64)] += n
         yield _slices(dict(enumerate(np.split(total, _SLICES))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +86,7 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
         yield _slices(total)
 
     schema = "slice int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition(_SLICES, "slice").mapInArrow(add, schema).collect()
+    rows = docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
     counts = np.zeros(COUNTERS, np.int64)
     for k, packed in rows:
         counts.reshape(_SLICES, -1)[k] = np.frombuffer(zlib.decompress(packed), np.int64)
