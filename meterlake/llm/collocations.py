@@ -9,14 +9,14 @@ where this is least.
 pass counts these and their negative border: all phrases that are not proposed,
 but whose parts one word shorter are.  Where a phrase of the border turns out
 frequent, longer ones may have been overlooked, so it is added to the proposals
-and a further pass counts what they newly allow, until nothing is overlooked.
-Phrases are counted by hashes of 64 bits.  A last pass spells the frequent ones
+and a further pass counts all longer phrases that it allows, step by step up to the
+longest.  Then nothing is overlooked.  Phrases are counted by hashes of 64 bits.  A last pass spells the frequent ones
 out; each is looked for only in texts of one ``home``, a number drawn from the whole
 text, so that a phrase that is everywhere is not spelt by every task.
 
 What is proposed is kept in a Bloom filter of fixed size (``bits``).  Phrases found
-in it by chance are counted, too, and change nothing.  The sample decides only how
-many passes are needed.
+in it by chance are counted, too, and change nothing.  The sample decides only what
+the further pass has to do.
 
 Texts are cut into pieces at ``.,;:!?`` and line breaks, and pieces at spaces and tabs
 into words; A-Z count as a-z.  Every occurrence counts, overlapping ones and
@@ -52,10 +52,6 @@ _MARK[list(_MARKS)] = True
 _WORD = ~_MARK
 _WORD[list(b" \t")] = False
 
-#: Without a filter, every phrase counts as proposed.
-_Filter = BloomFilter | None
-
-
 class _Block(NamedTuple):
     """Some texts of a batch; arrays have an entry for each word."""
 
@@ -95,17 +91,26 @@ def _blocks(batch: pa.RecordBatch, longest: int) -> Iterator[_Block]:
         yield _Block(part, start, low + text, np.repeat(home, np.diff(np.append(first, len(words)))), phrases, left)
 
 
-def _allowed(phrases: list[np.ndarray], left: np.ndarray, proposed: _Filter) -> Iterator[np.ndarray]:
-    """For 1, 2 ... words: whether each phrase's parts, one word shorter, are proposed."""
-    known = np.ones(len(left), bool)
-    for n, phrase in enumerate(phrases, 1):
-        fits = left[: len(phrase)] >= n
+def _to_count(block: _Block, proposed: BloomFilter | None, before: BloomFilter | None) -> Iterator[np.ndarray]:
+    """For 1, 2 ... words: which phrases are proposed or of the border, and were not when ``before`` was proposed.
+
+    Without ``proposed``, all are.  In a further pass, what is counted anew allows
+    longer phrases at once, so that no frequent phrase needs a third one.
+    """
+    known = known_before = np.ones(len(block.left), bool)
+    for n, phrase in enumerate(block.phrases, 1):
+        allowed = allowed_before = block.left[: len(phrase)] >= n
         if n > 1:
-            fits &= known[: len(phrase)] & known[1 : len(phrase) + 1]
-        yield fits
-        known = fits.copy()
-        if proposed is not None:
-            known[fits] = proposed.has(phrase[fits])
+            allowed = allowed & known[: len(phrase)] & known[1 : len(phrase) + 1]
+            allowed_before = allowed_before & known_before[: len(phrase)] & known_before[1 : len(phrase) + 1]
+        yield allowed & ~allowed_before if before else allowed
+        known = allowed.copy()
+        if before:
+            known[allowed_before] = proposed.has(phrase[allowed_before])
+            known_before = allowed_before.copy()
+            known_before[allowed_before] = before.has(phrase[allowed_before])
+        elif proposed:
+            known[allowed] = proposed.has(phrase[allowed])
 
 
 class _Counts:
@@ -134,7 +139,7 @@ class _Counts:
         self.waiting, self.size = [], 0
 
 
-def _frequent(texts: DataFrame, proposed: _Filter, before: BloomFilter | None, longest: int, least: int, name: str) -> DataFrame:
+def _frequent(texts: DataFrame, proposed: BloomFilter | None, before: BloomFilter | None, longest: int, least: int, name: str) -> DataFrame:
     """Hash, words, home and count of the phrases that occur ``least`` times, of those that ``proposed`` allows and ``before`` did not."""
     shared = texts.sparkSession.sparkContext.broadcast((proposed, before))
 
@@ -143,10 +148,7 @@ def _frequent(texts: DataFrame, proposed: _Filter, before: BloomFilter | None, l
         counts = _Counts()
         for batch in batches:
             for block in _blocks(batch, longest):
-                allowed = _allowed(block.phrases, block.left, proposed)
-                known = _allowed(block.phrases, block.left, before) if before else (np.zeros(len(p), bool) for p in block.phrases)
-                for n, (phrase, new, old) in enumerate(zip(block.phrases, allowed, known), 1):
-                    new = new & ~old
+                for n, (phrase, new) in enumerate(zip(block.phrases, _to_count(block, proposed, before)), 1):
                     counts.add(phrase[new], n, block.home[: len(phrase)][new])
                 if counts.size > HELD:
                     yield from counts.rows()
@@ -222,11 +224,11 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     in_sample = max(1, int(least * sample * LENIENCE))
     proposals = _frequent(texts.sample(sample, seed=1), None, None, longest, in_sample, "proposed-phrases")
     proposed = filled_filter(proposals.select("phrase"), _hashes, bits=bits)
-    every = new = _frequent(texts, proposed, None, longest, least, "counted-phrases")
-    while not (border := _overlooked(new, proposed, longest)).isEmpty():
-        before, proposed = proposed, proposed | filled_filter(border, _hashes, bits=bits)
-        new = _frequent(texts, proposed, before, longest, least, "counted-phrases")
-        every = every.union(new)
+    every = _frequent(texts, proposed, None, longest, least, "counted-phrases")
+    border = _overlooked(every, proposed, longest)
+    if not border.isEmpty():
+        further = proposed | filled_filter(border, _hashes, bits=bits)
+        every = every.union(_frequent(texts, further, proposed, longest, least, "further-phrases"))
     return _spelt(texts, every, longest, bits)
 
 
