@@ -20,13 +20,13 @@ from meterlake.plans.inputs import TripInputs, code_parents, read_inputs
 from meterlake.plans.reporting import FailedChecks, require_passed
 from meterlake.plans.tables import TripStore, load_incremental, new_store
 from meterlake.plans.warehouse import stored_tables
-from meterlake.sources.storage import VersionedTable, new_workspace, shared_root
+from meterlake.sources.storage import DatedTable, new_workspace, shared_root
 from meterlake.sources.trips import append_month, landed_months, month_batch, read_raw_table
 
 log = logging.getLogger("meterlake")
 
 
-def model_relations(store: TripStore) -> dict[str, DataFrame | VersionedTable]:
+def model_relations(store: TripStore) -> dict[str, DataFrame | DatedTable]:
     """The cleaned table, the fact and the six reports over the stored fact."""
     fact = store.fact.read()
     out = {"clean_trips": store.cleaned, "trip_fact": store.fact}
@@ -35,7 +35,7 @@ def model_relations(store: TripStore) -> dict[str, DataFrame | VersionedTable]:
     return out
 
 
-def publish_views(spark: SparkSession, relations: dict[str, DataFrame | VersionedTable], namespace: str | None = None) -> DataFrame:
+def publish_views(spark: SparkSession, relations: dict[str, DataFrame | DatedTable], namespace: str | None = None) -> DataFrame:
     """Make relations queryable by name in SQL.
 
     Without a namespace they become temporary views of the session.  With one,
@@ -47,7 +47,7 @@ def publish_views(spark: SparkSession, relations: dict[str, DataFrame | Versione
     published = []
     if namespace is None or not namespace.strip():
         for name, relation in relations.items():
-            df = relation.read() if isinstance(relation, VersionedTable) else relation
+            df = relation.read() if isinstance(relation, DatedTable) else relation
             df.createOrReplaceTempView(name)
             published.append((None, name))
     else:
@@ -55,7 +55,7 @@ def publish_views(spark: SparkSession, relations: dict[str, DataFrame | Versione
         location = f"{shared_root(spark)}/meterlake/catalog/{ns}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION '{location}'")
         for name, relation in relations.items():
-            if isinstance(relation, VersionedTable):
+            if isinstance(relation, DatedTable):
                 spark.sql(f"CREATE OR REPLACE VIEW `{ns}`.`{name}` AS {relation.as_query()}")
             else:
                 relation.write.mode("overwrite").format("parquet").saveAsTable(f"`{ns}`.`{name}`")

@@ -1,8 +1,7 @@
 """The stored trip tables (cleaned trips and the fact, keyed by ``trip_id``)
 and the loads that keep them current.
 
-Both tables live in a :class:`~meterlake.sources.storage.VersionedTable`
-under one folder.  The incremental load follows the monthly schedule: for each
+Both tables are a :class:`~meterlake.sources.storage.DatedTable` under one folder.  The incremental load follows the monthly schedule: for each
 landed file, the cleaned table takes the raw rows inside a 35-day lookback
 from its own latest pickup and upserts them by key; then the fact takes the
 cleaned rows inside a lookback from the fact's own latest pickup, flags and
@@ -26,7 +25,7 @@ from meterlake.operators.flagging import flag_trips
 from meterlake.operators.staging import reconciled_trips
 from meterlake.plans.inputs import TripInputs
 from meterlake.schemas import CLEANED_SCHEMA, FACT_SCHEMA
-from meterlake.sources.storage import VersionedTable, new_workspace
+from meterlake.sources.storage import DatedTable, new_workspace
 from meterlake.sources.trips import land_monthly_file, landed_months, read_raw_table
 
 
@@ -55,12 +54,12 @@ class TripStore:
     cleaned_root: str | None = None
 
     @property
-    def cleaned(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.cleaned_root or self.root}/cleaned_trips", CLEANED_SCHEMA, "meter_on")
+    def cleaned(self) -> DatedTable:
+        return DatedTable(self.spark, f"{self.cleaned_root or self.root}/cleaned_trips", CLEANED_SCHEMA, "meter_on")
 
     @property
-    def fact(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/trip_fact", FACT_SCHEMA, "meter_on")
+    def fact(self) -> DatedTable:
+        return DatedTable(self.spark, f"{self.root}/trip_fact", FACT_SCHEMA, "meter_on")
 
 
 def new_store(spark: SparkSession, name: str = "trip-tables") -> TripStore:
@@ -78,14 +77,10 @@ def _fact_builder(inputs: TripInputs) -> Callable[[DataFrame], DataFrame]:
     )
 
 
-def _months(props: dict) -> list[str]:
-    return list(props.get("loaded_months", []))
-
-
-def _latest(table: VersionedTable, not_after: dt.datetime | None) -> dt.datetime | None:
+def _latest(table: DatedTable, not_after: dt.datetime | None) -> dt.datetime | None:
     """The latest pickup in ``table``, or ``not_after`` if that is earlier: a meter
     whose clock runs years ahead must not move the lookback past all real trips."""
-    latest = table.max_value("meter_on")
+    latest = table.latest()
     return latest if latest is None or not_after is None else min(latest, not_after)
 
 
@@ -94,18 +89,18 @@ def load_cleaned_month(
     raw: DataFrame,
     month: dt.date,
     lookback_days: int = LOOKBACK_DAYS,
-    hook=None,
     not_after: dt.datetime | None = None,
 ) -> dt.datetime | None:
     """One incremental run of the cleaned table for the file of ``month``.
 
-    Sees every raw row landed up to that file.  An absent or empty table takes
+    Sees every raw row landed up to that file.  An empty table takes
     them all; otherwise only rows inside the lookback from the table's latest
     pickup.  The batch is cleaned and deduplicated, then upserted by
-    ``trip_id`` (matching keys deleted, batch inserted).  Returns the window
+    ``trip_id``: new rows take the place of stored ones.  Returns the window
     start used (None for a first load).
     """
     table = store.cleaned
+    table.resume()
     rows = raw.where(F.col("file_month") <= F.lit(month))
     latest = _latest(table, not_after)
     window_start = None if latest is None else latest - dt.timedelta(days=lookback_days)
@@ -113,18 +108,7 @@ def load_cleaned_month(
     if bound is not None:
         rows = rows.where(F.col("tpep_pickup_datetime") >= F.lit(bound).cast("timestamp_ntz"))
     batch = clean_trips(reconciled_trips(rows))
-    props = table.properties()
-    runs = dict(props.get("window_starts", {}))
-    runs[month.isoformat()] = None if window_start is None else window_start.isoformat()
-    table.upsert(
-        batch,
-        ["trip_id"],
-        properties={
-            "loaded_months": sorted(set(_months(props)) | {month.isoformat()}),
-            "window_starts": runs,
-        },
-        hook=hook,
-    )
+    table.upsert(batch, ["trip_id"], month.isoformat(), since=bound and bound.date(), window_start=window_start)
     return window_start
 
 
@@ -133,7 +117,6 @@ def load_fact_month(
     month: dt.date,
     fact_of: Callable[[DataFrame], DataFrame],
     lookback_days: int = LOOKBACK_DAYS,
-    hook=None,
     not_after: dt.datetime | None = None,
 ) -> None:
     """One incremental run of the fact after the cleaned run of ``month``.
@@ -145,16 +128,17 @@ def load_fact_month(
     keeping the window.
     """
     table = store.fact
-    bound = lookback_bound(_latest(table, not_after), lookback_days)
-    if bound is None:
-        cleaned = store.cleaned.read()
-    else:
-        cleaned = store.cleaned.read(since=bound.date()).where(
-            F.col("meter_on") >= F.lit(bound).cast("timestamp_ntz")
-        )
-    fact = fact_of(flag_trips(cleaned))
-    months = sorted(set(_months(table.properties())) | {month.isoformat()})
-    table.upsert(fact, ["trip_id"], properties={"loaded_months": months}, hook=hook)
+    table.resume()
+    latest = _latest(table, not_after)
+    bound = lookback_bound(latest, lookback_days)
+    since = bound and bound.date()
+    table.upsert(
+        fact_of(flag_trips(store.cleaned.read(since))),
+        ["trip_id"],
+        month.isoformat(),
+        since=since,
+        window_start=latest and latest - dt.timedelta(days=lookback_days),
+    )
 
 
 def load_incremental(
@@ -162,43 +146,37 @@ def load_incremental(
     inputs: TripInputs,
     with_fact: bool = True,
     lookback_days: int = LOOKBACK_DAYS,
-    hook=None,
     again: Sequence[dt.date] = (),
 ) -> TripStore:
     """Run the monthly loads for every landed file not yet loaded, in order.
 
-    Months already recorded as loaded are skipped, so starting again after a
-    stop resumes where the last completed step left off.  A month in ``again``
-    is loaded in any case: its file has been landed anew.  ``hook(step)`` is
-    called between steps ("cleaned:<month>", "fact:<month>") and inside the
-    writes; raising from it stops the load there.
+    Months that the tables record as loaded are skipped.  A run that stopped while
+    it overwrote dates is completed first, with the rows of its own window, so
+    starting again after a stop ends with the tables of an uninterrupted load.  A
+    month in ``again`` is loaded in any case: its file has been landed anew.
     """
     fact_of = _fact_builder(inputs) if with_fact else None
+    store.cleaned.resume()
+    loaded = store.cleaned.runs()
+    if with_fact:
+        store.fact.resume()
+        in_fact = store.fact.runs()
     for month in landed_months(inputs.raw):
-        key = month.isoformat()
-        if month in again or key not in _months(store.cleaned.properties()):
-            _call(hook, f"cleaned:{key}")
-            load_cleaned_month(store, inputs.raw, month, lookback_days, _scoped(hook, f"cleaned:{key}"))
-        if with_fact and (month in again or key not in _months(store.fact.properties())):
-            _call(hook, f"fact:{key}")
-            load_fact_month(store, month, fact_of, lookback_days, _scoped(hook, f"fact:{key}"))
+        if month in again or month.isoformat() not in loaded:
+            load_cleaned_month(store, inputs.raw, month, lookback_days)
+        if with_fact and (month in again or month.isoformat() not in in_fact):
+            load_fact_month(store, month, fact_of, lookback_days)
     return store
 
 
 def refresh_cleaned(store: TripStore, inputs: TripInputs) -> None:
     """Replace the cleaned table by one built from every raw row."""
-    months = [m.isoformat() for m in landed_months(inputs.raw)]
-    store.cleaned.overwrite(
-        clean_trips(reconciled_trips(inputs.raw)),
-        properties={"loaded_months": months, "window_starts": {}},
-    )
+    store.cleaned.overwrite(clean_trips(reconciled_trips(inputs.raw)))
 
 
 def refresh_fact(store: TripStore, inputs: TripInputs) -> None:
     """Replace the fact by one built from the whole stored cleaned table."""
-    months = _months(store.cleaned.properties())
-    fact = _fact_builder(inputs)(flag_trips(store.cleaned.read()))
-    store.fact.overwrite(fact, properties={"loaded_months": months})
+    store.fact.overwrite(_fact_builder(inputs)(flag_trips(store.cleaned.read())))
 
 
 def full_refresh(store: TripStore, inputs: TripInputs) -> TripStore:
@@ -269,21 +247,9 @@ def repair_drift(store: TripStore, inputs: TripInputs) -> TripStore:
     dates = differing_dates(store.cleaned.read(), clean_trips(reconciled_trips(inputs.raw)))
     if dates:
         rows = inputs.raw.where(F.to_date("tpep_pickup_datetime").isin(dates))
-        store.cleaned.replace_partitions(clean_trips(reconciled_trips(rows)), dates=dates)
+        store.cleaned.replace_dates(clean_trips(reconciled_trips(rows)), dates, "repair")
     fact_of = _fact_builder(inputs)
     dates = differing_dates(store.fact.read(), fact_of(flag_trips(store.cleaned.read())))
     if dates:
-        cleaned = store.cleaned.read(dates=[d.isoformat() for d in dates])
-        store.fact.replace_partitions(fact_of(flag_trips(cleaned)), dates=dates)
+        store.fact.replace_dates(fact_of(flag_trips(store.cleaned.read(dates=dates))), dates, "repair")
     return store
-
-
-def _call(hook, step: str) -> None:
-    if hook is not None:
-        hook(step)
-
-
-def _scoped(hook, prefix: str):
-    if hook is None:
-        return None
-    return lambda step: hook(f"{prefix}:{step}")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.quality import RECENT_DAYS
 from meterlake.plans.inputs import TripInputs, read_inputs
 from meterlake.plans.tables import TripStore, refresh_cleaned, refresh_fact
-from meterlake.sources.storage import VersionedTable, shared_root
+from meterlake.sources.storage import DatedTable, shared_root
 
 # Raise this whenever staging, cleaning, flagging or enrichment give other rows.
 RULES_VERSION = 2
@@ -44,15 +44,9 @@ def snapshot_id(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> st
     return f"v{RULES_VERSION}-{n}-{mixed}{total}".lower()
 
 
-def _built(table: VersionedTable, build: Callable[[], None]) -> None:
-    if table.version():
-        return
-    try:
+def _built(table: DatedTable, build: Callable[[], None]) -> None:
+    if not table.runs():
         build()
-    except RuntimeError:
-        # Another job may have stored the same table meanwhile; then use that one.
-        if not table.version():
-            raise
 
 
 def _cleaned_root(spark: SparkSession, data_dir: str) -> str:
@@ -76,12 +70,12 @@ def stored_tables(spark: SparkSession, data_dir: str, inputs: TripInputs | None
     return store
 
 
-def _cleaned_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+def _cleaned_table(spark: SparkSession, data_dir: str) -> DatedTable:
     root = _cleaned_root(spark, data_dir)
     return _with_cleaned(spark, root, root, read_inputs(spark, data_dir)).cleaned
 
 
-def recent_partitions(table: VersionedTable, days: int = RECENT_DAYS) -> DataFrame:
+def recent_partitions(table: DatedTable, days: int = RECENT_DAYS) -> DataFrame:
     """The rows of the latest ``days`` + 1 pickup dates; no other partition is read."""
     latest = table.latest_date()
     return table.read(since=None if latest is None else latest - dt.timedelta(days=days))

@@ -1,33 +1,35 @@
-"""Stored tables in the cluster's shared checkpoint folder.
+"""Stored tables: plain Parquet, partitioned by date, in a folder all executors share.
 
-Parquet offers no row-level delete, so a keyed table (cleaned trips, the fact,
-a continuously maintained report) is kept as date partitions plus a small
-manifest that names the current directory of every partition:
+Parquet has no row-level delete, so rows are replaced date by date with Spark's
+dynamic partition overwrite:
 
-* a write stages its new rows, rewrites only the date partitions it touches
-  into a directory of its own, and then publishes a new manifest version;
-* the manifest is written under a temporary name and renamed into place, so a
-  version is either complete or absent;
-* readers open the newest manifest, so the rows of a run that stopped before
-  its manifest appeared are never seen, and re-running it is safe.
+* the new rows of all dates that a run touches are merged with the stored ones
+  and written to a staging folder;
+* one row about the run (its name, where it staged its rows, where its window
+  starts) is appended to the table's run record;
+* the dates are overwritten from the staging folder, and the record says so.
 
-Old partition directories are left in place; they are what an earlier
-manifest version still points at.
+A run may stop at any point.  Before the record it has changed nothing, and after it
+the staged rows are complete: the next write first overwrites the same dates from
+there once more.  Any Spark session can read ``rows`` below the table's path as
+ordinary Parquet.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import tempfile
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PART = "_date"
+_DATE = "_date"
+
+_RUNS = "run string, window_start timestamp_ntz, staged string, emptied array<string>, done boolean, at timestamp"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,7 +41,7 @@ def shared_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
+    if not root and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="meterlake-checkpoints-"))
         root = sc.getCheckpointDir()
     if not root:
@@ -54,272 +56,150 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/meterlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-class _FileSystem:
-    """Tiny wrapper over the Hadoop file system of a path (HDFS, S3, local)."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        jvm = spark._jvm
-        self._jvm = jvm
-        self._conf = spark._jsc.hadoopConfiguration()
-        self._path = jvm.org.apache.hadoop.fs.Path(path)
-        self.fs = self._path.getFileSystem(self._conf)
-
-    def path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def exists(self, p: str) -> bool:
-        return bool(self.fs.exists(self.path(p)))
-
-    def list_names(self, p: str) -> list[str]:
-        if not self.exists(p):
-            return []
-        return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
-
-    def write_text(self, p: str, text: str) -> None:
-        out = self.fs.create(self.path(p), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_text(self, p: str) -> str:
-        stream = self.fs.open(self.path(p))
-        try:
-            reader = self._jvm.java.io.BufferedReader(
-                self._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self.fs.rename(self.path(src), self.path(dst)))
-
-    def delete(self, p: str) -> None:
-        self.fs.delete(self.path(p), True)
+class DatedTable:
+    """A Parquet table partitioned by the calendar date of its column ``date_of``.
 
-
-class StepStop(RuntimeError):
-    """Raised by a step hook to stop a load part way (used to rehearse restarts)."""
-
-
-class VersionedTable:
-    """A date-partitioned Parquet table with atomic, manifest-based versions.
-
-    ``date_of`` names the timestamp (or date) column whose calendar date
-    chooses the partition.  Rows never change partition on update because the
-    key columns determine that column.
+    Keys determine that column, so a row never changes its partition.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, date_of: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.rows = f"{self.path}/rows"
         self.schema = schema
         self.date_of = date_of
-        self._fs = _FileSystem(spark, self.path)
-        # Dates (yyyy-MM-dd) whose partitions the last write replaced.
-        self.touched_dates: list[str] = []
-
-    # ------------------------------------------------------------------ state
-    def _manifest_dir(self) -> str:
-        return f"{self.path}/_manifests"
-
-    def manifest(self) -> dict | None:
-        """The newest complete manifest, or None for a table never written."""
-        names = [n for n in self._fs.list_names(self._manifest_dir()) if n.endswith(".json")]
-        if not names:
-            return None
-        latest = max(names)
-        return json.loads(self._fs.read_text(f"{self._manifest_dir()}/{latest}"))
-
-    def version(self) -> int:
-        m = self.manifest()
-        return 0 if m is None else int(m["version"])
-
-    def partitions(self) -> dict[str, str]:
-        m = self.manifest()
-        return {} if m is None else dict(m["partitions"])
-
-    def properties(self) -> dict:
-        m = self.manifest()
-        return {} if m is None else dict(m.get("properties", {}))
-
-    def is_empty(self) -> bool:
-        return not self.partitions()
-
-    # ------------------------------------------------------------------ reads
-    def read(self, since: dt.date | None = None, dates: Sequence[str] | None = None) -> DataFrame:
-        """Current rows, optionally only partitions on or after ``since``.
-
-        One scan takes the folders of these partitions, however many runs wrote
-        them; finer filters still reach Parquet as pushed filters.
-        """
-        parts = self.partitions()
-        keys = sorted(parts)
+
+    def read(self, since: dt.date | None = None, dates: Sequence[dt.date] | None = None) -> DataFrame:
+        """Current rows, optionally only those of dates from ``since`` on, or of ``dates``; no other partition is read."""
+        found = self._scan(self.rows)
         if since is not None:
-            keys = [k for k in keys if k >= since.isoformat()]
+            found = found.where(F.col(_DATE) >= since.isoformat())
         if dates is not None:
-            wanted = set(dates)
-            keys = [k for k in keys if k in wanted]
-        return self._scan({k: parts[k] for k in keys})
+            found = found.where(F.col(_DATE).isin([d.isoformat() for d in dates]))
+        return found.drop(_DATE)
 
-    def _scan(self, parts: dict[str, str]) -> DataFrame:
-        """The rows of the given date partitions, each in its run directory."""
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        folders = [f"{root}/{_PART}={day}" for day, root in sorted(parts.items())]
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def as_query(self) -> str:
-        """SQL that reads the current version from its files, for views that outlive the session."""
-        if self.is_empty():
-            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-            return f"SELECT {nothing} WHERE false"
-        by_root: dict[str, list[str]] = {}
-        for day, root in sorted(self.partitions().items()):
-            by_root.setdefault(root, []).append(f"'{day}'")
-        columns = ", ".join(f"`{c}`" for c in self.schema.fieldNames())
-        return " UNION ALL ".join(
-            f"SELECT {columns} FROM parquet.`{root}` WHERE `{_PART}` IN ({', '.join(days)})"
-            for root, days in sorted(by_root.items())
-        )
+    def _scan(self, path: str) -> DataFrame:
+        schema = T.StructType([*self.schema, T.StructField(_DATE, T.StringType())])
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def latest_date(self) -> dt.date | None:
-        keys = sorted(self.partitions())
-        return dt.date.fromisoformat(keys[-1]) if keys else None
-
-    def max_value(self, column: str):
-        """Greatest value of ``column`` (the partitioning column) in the table.
+        """The latest date with rows."""
+        latest = self._scan(self.rows).agg(F.max(_DATE)).first()[0]
+        return None if latest is None else dt.date.fromisoformat(latest)
 
-        Only the newest partition is scanned, since partitions follow it.
-        """
+    def latest(self) -> dt.datetime | None:
+        """The greatest value of ``date_of``; only the latest partition is read for it."""
         last = self.latest_date()
-        if last is None:
-            return None
-        return self.read(dates=[last.isoformat()]).agg(F.max(column)).first()[0]
-
-    # ----------------------------------------------------------------- writes
-    def _write_partitions(self, df: DataFrame, run_dir: str, name: str = "data") -> dict[str, str]:
-        """Write ``df`` partitioned by date; the folder of every date it has rows for."""
-        target = f"{run_dir}/{name}"
-        (
-            df.select(*self.schema.fieldNames())
-            .withColumn(_PART, F.to_date(F.col(self.date_of)).cast("string"))
-            .hint("rebalance", _PART)
-            .write.mode("errorifexists")
-            .partitionBy(_PART)
-            .parquet(target)
-        )
-        return {
-            n.split("=", 1)[1]: target for n in self._fs.list_names(target) if n.startswith(f"{_PART}=")
-        }
-
-    def _commit(self, partitions: dict[str, str], properties: dict, expected_version: int) -> int:
-        current = self.version()
-        if current != expected_version:
-            raise RuntimeError(
-                f"{self.path} moved from version {expected_version} to {current} during the write"
-            )
-        version = current + 1
-        body = json.dumps(
-            {"version": version, "partitions": partitions, "properties": properties}, sort_keys=True
-        )
-        final = f"{self._manifest_dir()}/v{version:010d}.json"
-        tmp = f"{self._manifest_dir()}/.v{version:010d}-{uuid.uuid4().hex}.tmp"
-        self._fs.write_text(tmp, body)
-        if not self._fs.rename(tmp, final):
-            raise RuntimeError(f"could not publish {final}")
-        return version
-
-    def _run_dir(self) -> str:
-        return f"{self.path}/_runs/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:10]}"
-
-    def overwrite(self, df: DataFrame, properties: dict | None = None, hook=None) -> int:
-        """Replace the whole table with ``df`` in one new version."""
-        expected = self.version()
-        run_dir = self._run_dir()
-        parts = self._write_partitions(df, run_dir)
-        _call(hook, "written")
-        return self._commit(parts, {**(properties or {})}, expected)
-
-    def replace_partitions(
-        self, df: DataFrame, properties: dict | None = None, hook=None, dates: Sequence[dt.date] = ()
-    ) -> int:
-        """Replace every date partition that ``df`` has rows for by those rows; a
-        partition listed in ``dates`` that has none any more is dropped."""
-        expected = self.version()
-        run_dir = self._run_dir()
-        new_parts = self._write_partitions(df, run_dir)
-        _call(hook, "written")
-        gone = {d.isoformat() for d in dates}
-        parts = {d: run for d, run in self.partitions().items() if d not in gone} | new_parts
-        props = {**self.properties(), **(properties or {})}
-        self.touched_dates = sorted(new_parts)
-        return self._commit(parts, props, expected)
+        return None if last is None else self.read(dates=[last]).agg(F.max(self.date_of)).first()[0]
+
+    def _recorded(self) -> list:
+        """The run record, a row or two for each run, oldest first."""
+        try:
+            return self.spark.read.schema(_RUNS).parquet(f"{self.path}/runs").orderBy("at").collect()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+
+    def _record(self, run: str, window_start: dt.datetime | None, staged: str | None, emptied: list[str], done: bool) -> None:
+        row = (run, window_start, staged, emptied, done, dt.datetime.now(dt.UTC))
+        self.spark.createDataFrame([row], _RUNS).coalesce(1).write.mode("append").parquet(f"{self.path}/runs")
+
+    def runs(self) -> dict[str, dt.datetime | None]:
+        """Names of all completed runs, with the start of each one's window."""
+        return {r.run: r.window_start for r in self._recorded() if r.done}
+
+    def resume(self) -> None:
+        """Complete a run that stopped while it overwrote dates."""
+        recorded = self._recorded()
+        if recorded and not (last := recorded[-1]).done:
+            if last.staged is None:
+                raise RuntimeError(f"{last.run} of {self.path} stopped while it replaced the whole table; run it again")
+            self._replace(last.staged, last.emptied)
+            self._record(last.run, last.window_start, last.staged, [], True)
+
+    def overwrite(self, df: DataFrame, run: str = "refresh") -> None:
+        """Replace the whole table by ``df``; dates that do not occur any more are gone."""
+        self._record(run, None, None, [], False)
+        self._write(df, self.rows, "static")
+        self._record(run, None, None, [], True)
 
     def upsert(
         self,
         batch: DataFrame,
         keys: Sequence[str],
+        run: str,
+        since: dt.date | None = None,
+        dates: Sequence[dt.date] | None = None,
         prefer: Sequence[Column] | None = None,
-        properties: dict | None = None,
-        hook=None,
-    ) -> int:
-        """Merge ``batch`` into the table by ``keys``.
-
-        Without ``prefer`` the stored rows whose key is in the batch are
-        deleted and the batch inserted.  With ``prefer`` (an ordering, best
-        first) the stored and the new row of a key compete and the best one
-        stays, which makes replaying a batch harmless.
-
-        The batch is written first, which cuts the lineage: a lost executor
-        recomputes from these files, not from the raw data.  Dates new to the table
-        are published from them as they are; only stored dates that the batch
-        touches are read and rewritten.
+        window_start: dt.datetime | None = None,
+    ) -> None:
+        """Merge ``batch`` into the table by ``keys``; a null key part equals another null.
+
+        ``since`` or ``dates`` name the dates that ``batch`` may hold.  Of a stored and
+        a new row with equal keys the new one stays or, with ``prefer`` (an ordering,
+        best first), the best one, which makes replaying a batch harmless.
         """
-        expected = self.version()
-        run_dir = self._run_dir()
-        batch_parts = self._write_partitions(batch, run_dir, "batch")
-        self.touched_dates = sorted(batch_parts)
-        _call(hook, "staged")
-        stored = self.partitions()
-        # Copies within the batch still compete when there is a preference.
-        to_merge = {d: run for d, run in batch_parts.items() if d in stored or prefer is not None}
-        new_parts = {d: run for d, run in batch_parts.items() if d not in to_merge}
-        if to_merge:
-            new_parts |= self._write_partitions(self._merged(to_merge, keys, prefer), run_dir)
-        _call(hook, "written")
-        props = {**self.properties(), **(properties or {})}
-        version = self._commit({**stored, **new_parts}, props, expected)
-        # Merged dates were staged by this run and are no longer needed there.
-        for d, run in to_merge.items():
-            self._fs.delete(f"{run}/{_PART}={d}")
-        return version
-
-    def _merged(self, staged_parts: dict[str, str], keys: Sequence[str], prefer: Sequence[Column] | None) -> DataFrame:
-        """The staged rows of some dates merged with the stored rows of the same dates."""
-        staged = self._scan(staged_parts)
-        old = self.read(dates=list(staged_parts))
-        if prefer is None:
-            # A null key part equals another null, as in a grouping.
-            new_keys = staged.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-            same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
-            return old.join(new_keys, same, "left_anti").unionByName(staged)
-        best = Window.partitionBy(*keys).orderBy(*prefer)
-        ranked = old.unionByName(staged).withColumn("_rank", F.row_number().over(best))
-        return ranked.where("_rank = 1").drop("_rank")
-
-    def set_properties(self, properties: dict) -> int:
-        """Publish a new version that only changes the table's properties."""
-        expected = self.version()
-        return self._commit(self.partitions(), {**self.properties(), **properties}, expected)
-
-
-def _call(hook, step: str) -> None:
-    if hook is not None:
-        hook(step)
+        self.resume()
+        both = self.read(since, dates).withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+        best = Window.partitionBy(*keys).orderBy(*(prefer or []), F.desc("_new"))
+        merged = both.withColumn("_rank", F.row_number().over(best)).where("_rank = 1")
+        self._stage_and_replace(merged, [], run, window_start)
+
+    def replace_dates(self, df: DataFrame, dates: Sequence[dt.date], run: str) -> None:
+        """Replace all rows of ``dates`` by ``df``, which holds rows of these dates alone."""
+        self.resume()
+        self._stage_and_replace(df, [d.isoformat() for d in dates], run, None)
+
+    def _stage_and_replace(self, df: DataFrame, dates: list[str], run: str, window_start: dt.datetime | None) -> None:
+        staged = f"{self.path}/staged/{uuid.uuid4().hex}"
+        self._write(df, staged, "static")
+        emptied = []
+        if dates:
+            filled = {r[0] for r in self._scan(staged).select(_DATE).distinct().collect()}
+            emptied = [d for d in dates if d not in filled]
+        self._record(run, window_start, staged, emptied, False)
+        self._replace(staged, emptied)
+        self._record(run, window_start, staged, [], True)
+        _remove(self.spark, staged)
+
+    def _replace(self, staged: str, emptied: Sequence[str]) -> None:
+        """Overwrite the dates of the staged rows, and leave ``emptied`` without rows."""
+        (
+            self._scan(staged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_DATE)
+            .parquet(self.rows)
+        )
+        for date in emptied:
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.rows}/{_DATE}={date}")
+
+    def _write(self, df: DataFrame, path: str, overwrite: str) -> None:
+        (
+            df.select(*self.schema.fieldNames(), F.to_date(self.date_of).cast("string").alias(_DATE))
+            .hint("rebalance", _DATE)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", overwrite)
+            .partitionBy(_DATE)
+            .parquet(path)
+        )
+
+    def as_query(self) -> str:
+        """SQL that reads the rows as they are whenever it runs."""
+        if self.latest_date() is None:
+            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+            return f"SELECT {nothing} WHERE false"
+        columns = ", ".join(f"`{c}`" for c in self.schema.fieldNames())
+        return f"SELECT {columns} FROM parquet.`{self.rows}`"
+
+
+def _remove(spark: SparkSession, made: str) -> None:
+    """Remove a folder that the calling run has made."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(made)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -38,4 +38,4 @@ def test_a_strict_run_stops_before_it_loads_a_damaged_file(spark):
     store = new_store(spark, "strict-test")
     with pytest.raises(FailedChecks):
         run_month(spark, FEB, _inputs(spark, damaged), f"{store.root}/raw", store, strict=True)
-    assert store.cleaned.is_empty()
+    assert not store.cleaned.runs()

@@ -18,7 +18,7 @@ from meterlake.plans.tables import (
     repair_drift,
     update_from_file,
 )
-from meterlake.sources.storage import StepStop
+from meterlake.sources.storage import DatedTable
 from tests.rows import code_frames, negated, raw_frame, trip, zones_frame
 
 FEB = dt.date(2025, 2, 1)
@@ -68,7 +68,7 @@ def test_incremental_load_follows_the_lookback(spark):
     assert 41.0 in cleaned
     fact = {float(r.total_amount): r for r in store.fact.read().collect()}
     assert fact[50.0].is_returned and fact[-50.0].is_returned
-    assert store.cleaned.properties()["window_starts"]["2025-03-01"] == "2025-01-24T10:00:00"
+    assert store.cleaned.runs()["2025-03-01"] == dt.datetime(2025, 1, 24, 10)
 
     before = sorted(tuple(r) for r in store.fact.read().collect())
     load_incremental(store, inputs)
@@ -85,23 +85,29 @@ def test_empty_target_loads_everything(spark):
     assert store.cleaned.read().count() == 3
 
 
-def stop_at(wanted):
-    def hook(step):
-        if step == wanted:
-            raise StepStop(step)
-
-    return hook
-
-
-def test_restart_after_stop_equals_uninterrupted(spark):
+def test_restart_after_stop_equals_uninterrupted(spark, monkeypatch):
     inputs = _inputs(spark, FEB_ROWS + MAR_ROWS)
-    expected = sorted(tuple(r) for r in load_incremental(new_store(spark), inputs).fact.read().collect())
-    for step in ("cleaned:2025-03-01:staged", "cleaned:2025-03-01:written", "fact:2025-03-01:written", "fact:2025-03-01"):
-        store = new_store(spark)
-        with pytest.raises(StepStop):
-            load_incremental(store, inputs, hook=stop_at(step))
-        load_incremental(store, inputs)
-        assert sorted(tuple(r) for r in store.fact.read().collect()) == expected, step
+    expected = as_rows(load_incremental(new_store(spark), inputs).fact.read())
+    replace, write = DatedTable._replace, DatedTable._write
+    # Each table stops in the second month: before its rows are staged, and when some dates are already overwritten.
+    for name in ("cleaned_trips", "trip_fact"):
+        for method in ("_write", "_replace"):
+            store = new_store(spark)
+
+            def stop(table, *args):
+                second = table.path.endswith(name) and len(table.runs()) == 1
+                if second and method == "_replace":
+                    replace(table, args[0], ["2025-02-10", "2025-02-28"])
+                if second:
+                    raise InterruptedError
+                (replace if method == "_replace" else write)(table, *args)
+
+            with monkeypatch.context() as patch:
+                patch.setattr(DatedTable, method, stop)
+                with pytest.raises(InterruptedError):
+                    load_incremental(store, inputs)
+            load_incremental(store, inputs)
+            assert as_rows(store.fact.read()) == expected, (name, method)
 
 
 def test_late_arrivals_per_file(spark):
@@ -144,16 +150,16 @@ def as_rows(df):
 def test_repair_equals_a_refresh_and_leaves_the_rest(spark):
     inputs = _inputs(spark, FEB_ROWS + MAR_ROWS)
     store = load_incremental(new_store(spark), inputs)
-    untouched = store.fact.partitions()["2025-02-28"]
+    untouched = set(store.fact.read().inputFiles())
     repair_drift(store, inputs)
     refreshed = full_refresh(new_store(spark), inputs)
     assert as_rows(store.fact.read()) == as_rows(refreshed.fact.read())
     assert as_rows(store.cleaned.read()) == as_rows(refreshed.cleaned.read())
-    assert store.fact.partitions()["2025-02-28"] == untouched
+    files = set(store.fact.read().inputFiles())
+    assert any("2025-02-28" in f for f in files & untouched)
 
-    versions = store.cleaned.version(), store.fact.version()
     repair_drift(store, inputs)
-    assert (store.cleaned.version(), store.fact.version()) == versions
+    assert set(store.fact.read().inputFiles()) == files
 
 
 def test_lasting_tables_take_file_after_file(spark, tmp_path):

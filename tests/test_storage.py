@@ -1,5 +1,4 @@
-"""The versioned table: upserts, preference merges, partition replacement and
-what a reader sees when a write stops part way."""
+"""Stored tables: upserts, preferred copies, replaced dates, and writes that stop part way."""
 
 from __future__ import annotations
 
@@ -9,74 +8,88 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.sources.storage import StepStop, VersionedTable, shared_root
+from meterlake.sources.storage import DatedTable, new_workspace
 
 SCHEMA = T.StructType(
     [T.StructField("k", T.StringType()), T.StructField("ts", T.TimestampNTZType()), T.StructField("v", T.LongType())]
 )
+D1, D2 = dt.datetime(2025, 1, 1, 8), dt.datetime(2025, 1, 2, 8)
 
 
-def _table(spark, tmp_name):
-    import uuid
-
-    return VersionedTable(spark, f"{shared_root(spark)}/tests/{tmp_name}-{uuid.uuid4().hex}", SCHEMA, "ts")
+@pytest.fixture
+def table(spark):
+    return DatedTable(spark, new_workspace(spark, "table-test"), SCHEMA, "ts")
 
 
 def _rows(table):
-    return sorted(tuple(r) for r in table.read().collect())
-
-
-def test_upsert_replaces_keys_in_touched_dates_only(spark):
-    t = _table(spark, "upsert")
-    d1, d2 = dt.datetime(2025, 1, 1, 8), dt.datetime(2025, 1, 2, 8)
-    assert t.is_empty() and t.read().count() == 0
-    t.upsert(spark.createDataFrame([("a", d1, 1), ("b", d2, 1)], SCHEMA), ["k"])
-    t.upsert(spark.createDataFrame([("a", d1, 2), ("c", d1, 1)], SCHEMA), ["k"])
-    assert _rows(t) == [("a", d1, 2), ("b", d2, 1), ("c", d1, 1)]
-    assert t.touched_dates == ["2025-01-01"]
-    assert t.max_value("ts") == d2
-    assert t.read(since=dt.date(2025, 1, 2)).count() == 1
-
-
-def test_preferred_copy_survives_replays(spark):
-    t = _table(spark, "prefer")
-    d = dt.datetime(2025, 1, 1, 8)
-    prefer = [F.col("v").desc()]
-    for batch in ([("a", d, 5)], [("a", d, 3)], [("a", d, 7)], [("a", d, 7)]):
-        t.upsert(spark.createDataFrame(batch, SCHEMA), ["k"], prefer=prefer)
-    assert _rows(t) == [("a", d, 7)]
-
-
-def test_stopped_write_is_invisible(spark):
-    t = _table(spark, "stop")
-    d = dt.datetime(2025, 1, 1, 8)
-    t.overwrite(spark.createDataFrame([("a", d, 1)], SCHEMA))
-
-    def stop(step):
-        if step == "written":
-            raise StepStop(step)
-
-    with pytest.raises(StepStop):
-        t.upsert(spark.createDataFrame([("a", d, 9), ("b", d, 9)], SCHEMA), ["k"], hook=stop)
-    assert _rows(t) == [("a", d, 1)]
-    t.upsert(spark.createDataFrame([("a", d, 9), ("b", d, 9)], SCHEMA), ["k"])
-    assert _rows(t) == [("a", d, 9), ("b", d, 9)]
-
-
-def test_replace_and_overwrite(spark):
-    t = _table(spark, "replace")
-    d1, d2 = dt.datetime(2025, 1, 1, 8), dt.datetime(2025, 1, 2, 8)
-    t.overwrite(spark.createDataFrame([("a", d1, 1), ("b", d2, 1)], SCHEMA), properties={"p": 1})
-    t.replace_partitions(spark.createDataFrame([("c", d1, 2)], SCHEMA))
-    assert _rows(t) == [("b", d2, 1), ("c", d1, 2)]
-    assert t.properties() == {"p": 1}
-    t.overwrite(spark.createDataFrame([("z", d2, 0)], SCHEMA))
-    assert _rows(t) == [("z", d2, 0)]
-
-
-def test_null_key_parts_are_replaced(spark):
-    t = _table(spark, "nulls")
-    d = dt.datetime(2025, 1, 1, 8)
-    t.upsert(spark.createDataFrame([(None, d, 3), ("a", d, 1)], SCHEMA), ["k", "ts"])
-    t.upsert(spark.createDataFrame([(None, d, 5)], SCHEMA), ["k", "ts"])
-    assert sorted(tuple(r) for r in t.read().fillna("none", "k").collect()) == [("a", d, 1), ("none", d, 5)]
+    return sorted((tuple(r) for r in table.read().collect()), key=str)
+
+
+def _put(table, rows, run="run", **options):
+    table.upsert(table.spark.createDataFrame(rows, SCHEMA), ["k", "ts"], run, **options)
+
+
+def test_upsert_replaces_keys_and_keeps_the_rest(table):
+    assert _rows(table) == [] and table.latest() is None
+    _put(table, [("a", D1, 1), ("b", D2, 1)], "first")
+    untouched = table.read(dates=[D1.date()]).inputFiles()
+    _put(table, [("b", D2, 2), ("c", D2, 1)], "second", since=D2.date(), window_start=D2)
+    assert _rows(table) == [("a", D1, 1), ("b", D2, 2), ("c", D2, 1)]
+    assert set(untouched) & set(table.read().inputFiles())
+    assert table.latest() == D2 and table.read(since=dt.date(2025, 1, 2)).count() == 2
+    assert table.runs() == {"first": None, "second": D2}
+
+
+def test_preferred_copy_survives_replays(table):
+    for v in (5, 3, 7, 7):
+        _put(table, [("a", D1, v)], dates=[D1.date()], prefer=[F.desc("v")])
+    assert _rows(table) == [("a", D1, 7)]
+
+
+def test_null_key_parts_are_replaced(table):
+    _put(table, [(None, D1, 3), ("a", D1, 1)])
+    _put(table, [(None, D1, 5)], dates=[D1.date()])
+    assert _rows(table) == [("a", D1, 1), (None, D1, 5)]
+
+
+def test_replaced_dates_and_whole_tables(table, spark):
+    table.overwrite(spark.createDataFrame([("a", D1, 1), ("b", D2, 1)], SCHEMA))
+    table.replace_dates(spark.createDataFrame([("c", D1, 2)], SCHEMA), [D1.date(), D2.date()], "repair")
+    assert _rows(table) == [("c", D1, 2)] and table.latest_date() == D1.date()
+    table.overwrite(spark.createDataFrame([("z", D2, 0)], SCHEMA))
+    assert _rows(table) == [("z", D2, 0)]
+    assert spark.read.parquet(table.rows).count() == 1
+
+
+def test_a_write_that_stops_is_completed_by_the_next(table, spark, monkeypatch):
+    _put(table, [("a", D1, 1), ("b", D2, 1)])
+
+    def stop(self, staged, emptied):
+        # The worst moment: a date has lost its old rows and has no new ones yet.
+        spark.createDataFrame([], SCHEMA).write.mode("overwrite").parquet(f"{self.rows}/_date=2025-01-01")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DatedTable, "_replace", stop)
+        with pytest.raises(InterruptedError):
+            _put(table, [("c", D1, 9), ("b", D2, 9)], "stopped")
+    assert "stopped" not in table.runs()
+    _put(table, [("d", D2, 4)], "next", since=D2.date())
+    assert _rows(table) == [("a", D1, 1), ("b", D2, 9), ("c", D1, 9), ("d", D2, 4)]
+    assert list(table.runs()) == ["run", "stopped", "next"]
+
+
+def test_a_refresh_that_stops_must_be_run_again(table, spark, monkeypatch):
+    rows = spark.createDataFrame([("a", D1, 1)], SCHEMA)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DatedTable, "_write", stop)
+        with pytest.raises(InterruptedError):
+            table.overwrite(rows)
+    with pytest.raises(RuntimeError, match="run it again"):
+        _put(table, [("b", D1, 1)])
+    table.overwrite(rows)
+    assert _rows(table) == [("a", D1, 1)]
