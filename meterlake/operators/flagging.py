@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.schemas import FLAGGED_NAMES, REVERSAL_KEYS
@@ -63,22 +65,13 @@ def reversal_pairs(cleaned: DataFrame) -> DataFrame:
 def flag_returned(cleaned: DataFrame) -> DataFrame:
     """Mark every row of a reversal group as returned.
 
-    Of two fares that cancel out, one is zero or less.  Few trips have such a fare,
-    so only those that share its keys are grouped.  The groups are joined back on the
-    five keys; adaptive execution broadcasts either side while it is small and
-    otherwise keeps a sort-merge join, splitting a skewed key.  A group with a null
-    key never matches, so its rows stay unflagged.
+    Rows meet in one shuffle by their five keys, of which the pickup time keeps
+    every group small.  A group with a null key stays unflagged.
     """
-    refunds = cleaned.where("fare_amount <= 0").select(*REVERSAL_KEYS).distinct()
-    groups = (
-        reversal_groups(cleaned.join(refunds, REVERSAL_KEYS, "left_semi"))
-        .where(is_reversal_group())
-        .select(*REVERSAL_KEYS, F.lit(True).alias("_returned"))
-    )
-    joined = cleaned.join(groups, REVERSAL_KEYS, "left")
-    return joined.select(
-        *cleaned.columns, F.coalesce(F.col("_returned"), F.lit(False)).alias("is_returned")
-    )
+    group = Window.partitionBy(*REVERSAL_KEYS)
+    fares, fare_sum = F.count("fare_amount").over(group), F.sum("fare_amount").over(group)
+    known = reduce(Column.__and__, [F.col(k).isNotNull() for k in REVERSAL_KEYS])
+    return cleaned.withColumn("is_returned", F.coalesce(known & (fares == 2) & (fare_sum == 0), F.lit(False)))
 
 
 def flag_trips(cleaned: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,70 +14,56 @@ from pyspark.sql import types as T
 from meterlake.operators import marts
 from meterlake.operators.file_gate import file_checks
 from meterlake.operators.flagging import flag_trips
-from meterlake.operators.quality import source_freshness
-from meterlake.operators.staging import reconcile_totals, stage_trips
+from meterlake.operators.quality import recent_raw_trips, source_freshness
+from meterlake.operators.report_views import report_view
+from meterlake.operators.staging import reconciled_trips, stage_trips
 from meterlake.plans.checks import CheckInputs, check_suite
 from meterlake.plans.inputs import TripInputs, code_parents, read_inputs
-from meterlake.plans.reporting import FailedChecks, require_passed
+from meterlake.plans.reporting import FailedChecks, log_freshness, require_passed
 from meterlake.plans.tables import TripStore, load_incremental, new_store
-from meterlake.plans.warehouse import stored_tables
-from meterlake.sources.storage import DatedTable, new_workspace, shared_root
+from meterlake.plans.warehouse import recent_partitions, stored_tables
+from meterlake.sources.storage import new_workspace, shared_root
 from meterlake.sources.trips import append_month, landed_months, month_batch, read_raw_table
 
 log = logging.getLogger("meterlake")
 
 
-def model_relations(store: TripStore) -> dict[str, DataFrame | DatedTable]:
-    """The cleaned table, the fact and the six reports over the stored fact."""
-    fact = store.fact.read()
-    out = {"clean_trips": store.cleaned, "trip_fact": store.fact}
-    for name, (builder, _) in marts.REPORTS.items():
-        out[name] = builder(fact)
-    return out
+def model_relations(store: TripStore) -> dict[str, str]:
+    """Queries of the cleaned table, the fact and the six reports over it, as the tables are when they run."""
+    fact = store.fact.as_query()
+    reports = {name: report_view(name, fact) for name in marts.REPORTS}
+    return {"clean_trips": store.cleaned.as_query(), "trip_fact": fact} | reports
 
 
-def publish_views(spark: SparkSession, relations: dict[str, DataFrame | DatedTable], namespace: str | None = None) -> DataFrame:
-    """Make relations queryable by name in SQL.
+def publish_views(spark: SparkSession, relations: dict[str, str], namespace: str | None = None) -> DataFrame:
+    """Make queries readable by name in SQL, as views.
 
-    Without a namespace they become temporary views of the session.  With one,
-    the namespace is used as given (trimmed) and created with its location in the
-    shared folder.  Stored tables become views there over their own files, so no
-    trip is copied; the small reports are saved as tables.  Each run publishes all of
-    them anew.  Returns one row per published name with its row count.
+    Without a namespace they are temporary views of the session.  With one, the
+    namespace is used as given (trimmed) and created with its location in the
+    shared folder.  A view runs its query whenever it is read, so later loads show
+    under all names without publishing again; only a table that had no rows yet is
+    published anew once it has some.  Returns one row per name with its row count.
     """
-    published = []
-    if namespace is None or not namespace.strip():
-        for name, relation in relations.items():
-            df = relation.read() if isinstance(relation, DatedTable) else relation
-            df.createOrReplaceTempView(name)
-            published.append((None, name))
-    else:
-        ns = namespace.strip()
-        location = f"{shared_root(spark)}/meterlake/catalog/{ns}.db"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION '{location}'")
-        for name, relation in relations.items():
-            if isinstance(relation, DatedTable):
-                spark.sql(f"CREATE OR REPLACE VIEW `{ns}`.`{name}` AS {relation.as_query()}")
-            else:
-                relation.write.mode("overwrite").format("parquet").saveAsTable(f"`{ns}`.`{name}`")
-            published.append((ns, name))
-    counts = None
-    for ns, name in published:
+    ns = (namespace or "").strip()
+    if ns:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{ns}` LOCATION '{shared_root(spark)}/meterlake/catalog/{ns}.db'")
+    counts = []
+    for name, query in relations.items():
         qualified = f"`{ns}`.`{name}`" if ns else f"`{name}`"
-        part = spark.table(qualified).agg(
-            F.lit(ns).cast("string").alias("namespace"),
-            F.lit(name).alias("name"),
-            F.count(F.lit(1)).alias("rows"),
+        spark.sql(f"CREATE OR REPLACE {'' if ns else 'TEMPORARY '}VIEW {qualified} AS {query}")
+        counts.append(
+            spark.table(qualified).agg(
+                F.lit(ns or None).cast("string").alias("namespace"), F.lit(name).alias("name"), F.count(F.lit(1)).alias("rows")
+            )
         )
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    return reduce(DataFrame.unionByName, counts)
 
 
 def check_inputs(inputs: TripInputs, store: TripStore, raw: DataFrame | None = None) -> CheckInputs:
+    """The relations that the check suite reads; of the four whose recent rows are checked, only recent dates."""
     raw = raw if raw is not None else inputs.raw
-    staged = stage_trips(raw)
-    cleaned = store.cleaned.read()
     fact = store.fact.read()
+    recent_cleaned = recent_partitions(store.cleaned)
     return CheckInputs(
         raw=raw,
         raw_zones=inputs.raw_zones,
@@ -85,11 +72,12 @@ def check_inputs(inputs: TripInputs, store: TripStore, raw: DataFrame | None = N
         rate_codes=inputs.rate_codes,
         payment_types=inputs.payment_types,
         store_flags=inputs.store_flags,
-        staged=staged,
-        reconciled=reconcile_totals(staged),
-        cleaned=cleaned,
-        flagged=flag_trips(cleaned),
+        staged=stage_trips(raw),
         fact=fact,
+        recent_reconciled=reconciled_trips(recent_raw_trips(raw)),
+        recent_cleaned=recent_cleaned,
+        recent_flagged=flag_trips(recent_cleaned),
+        recent_fact=recent_partitions(store.fact),
         reports={name: builder(fact) for name, (builder, _) in marts.REPORTS.items()},
     )
 
@@ -112,10 +100,11 @@ def run_month(
 ) -> DataFrame:
     """One scheduled run for the file of ``month``.
 
-    Lands the file, reads the code tables and zones, loads the cleaned table
-    and the fact, publishes the models, reports source freshness and runs the
-    check suite.  Failing checks are logged and the run goes on; a ``strict`` run
-    ends with an error instead, before the load if the file itself fails.
+    Lands the file and logs how fresh the raw trips are, reads the code tables and
+    zones, loads the cleaned table and the fact, runs the check suite and then
+    publishes the models.  Failing checks are logged and the run goes on; a ``strict``
+    run ends with an error instead and publishes nothing, and if the file itself
+    fails, it ends before the load.
     """
     batch = month_batch(source.raw, month)
     if strict:
@@ -123,12 +112,9 @@ def run_month(
     append_month(batch, raw_table)
     raw = read_raw_table(spark, raw_table)
     inputs = TripInputs(raw, source.raw_zones, source.vendors, source.rate_codes, source.payment_types, source.store_flags)
+    next_month = (month.replace(day=1) + dt.timedelta(days=31)).replace(day=1)
+    log_freshness(source_freshness(raw, dt.datetime.combine(next_month, dt.time())))
     load_incremental(store, inputs, again=[month])
-    publish_views(spark, model_relations(store), namespace)
-    as_of = dt.datetime.combine(month, dt.time()) + dt.timedelta(days=32)
-    as_of = as_of.replace(day=1)
-    for row in source_freshness(raw, as_of).collect():
-        log.info("source freshness at %s: %s", as_of, row.asDict())
     summary = check_suite(check_inputs(inputs, store, raw)).withColumn(
         "file_month", F.lit(month).cast(T.DateType())
     )
@@ -142,6 +128,7 @@ def run_month(
         )
         if strict:
             raise FailedChecks(f"run {month}: {len(failing)} checks failed")
+    publish_views(spark, model_relations(store), namespace)
     return summary
 
 

@@ -19,7 +19,7 @@ from meterlake.operators.staging import reconciled_trips
 from meterlake.operators.staging import stage_trips as _stage
 from meterlake.plans import inputs as _in
 from meterlake.plans.warehouse import recent_cleaned, recent_fact, stored_cleaned, stored_fact
-from meterlake.plans.reporting import log_failures, require_passed
+from meterlake.plans.reporting import log_failures, log_freshness, require_passed
 from meterlake.schemas import RAW_SOURCE_COLUMNS
 from meterlake.sources.lookups import code_dimensions
 from meterlake.sources.storage import new_workspace
@@ -306,12 +306,12 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 
     Without ``as_of`` the age is measured at the scheduled run that follows
     the newest landed file (midnight on the first of the next month), so the
-    same tables always give the same row.
+    same tables always give the same row.  The status is logged; no load waits for it.
     """
     raw = _in.read_inputs(spark, data_dir).raw
     if as_of is None:
         as_of = F.add_months(raw.agg(F.max("file_month")).scalar(), 1).cast("timestamp_ntz")
-    return quality.source_freshness(raw, as_of)
+    return log_freshness(quality.source_freshness(raw, as_of))
 
 
 def fact_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

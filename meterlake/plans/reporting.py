@@ -19,6 +19,14 @@ def log_failures(what: str, checks: DataFrame) -> int:
     return len(failing)
 
 
+def log_freshness(freshness: DataFrame) -> DataFrame:
+    """Log the status of a one-row freshness report and return the report."""
+    rows = freshness.collect()
+    for row in rows:
+        log.log(logging.INFO if row.status == "pass" else logging.WARNING, "source freshness: %s", row.asDict())
+    return freshness.sparkSession.createDataFrame(rows, freshness.schema)
+
+
 class FailedChecks(RuntimeError):
     """Checks failed in a run that must not go on with bad data."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import marts
 from meterlake.operators.cleaning import clean_trips
+from meterlake.operators.flagging import flag_trips
 from meterlake.operators.staging import reconciled_trips
 from meterlake.plans import inputs as I
 
@@ -48,3 +49,9 @@ def test_staging_lets_filters_through_and_reads_few_columns(spark, small_dir):
     plan = _plan(late.select("meter_on", "fare_amount"))
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan
     assert "tip_amount" not in plan and "Exchange" not in plan
+
+
+def test_returned_flags_take_one_shuffle(spark, small_dir):
+    cleaned = clean_trips(reconciled_trips(I.read_inputs(spark, small_dir).raw))
+    plan = _plan(flag_trips(cleaned))
+    assert plan.count("Exchange") == _plan(cleaned).count("Exchange") + 1 and "Join" not in plan

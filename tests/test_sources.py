@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from meterlake.plans.build import publish_views
 from meterlake.sources.lookups import code_dimensions, read_code_table_csv, read_zones_csv
-from meterlake.sources.storage import VersionedTable, new_workspace
+from meterlake.sources.storage import DatedTable, new_workspace
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -52,27 +52,23 @@ def test_zone_csv_keeps_labels_exactly(spark):
 
 
 def test_publish_views_by_name(spark):
-    df = spark.createDataFrame([(1,), (2,)], "x int")
-    got = {(r.namespace, r.name): r.rows for r in publish_views(spark, {"sample_model": df}).collect()}
-    assert got == {(None, "sample_model"): 2}
+    query = "SELECT id AS x FROM range(1, 3)"
+    for given, namespace in ((None, None), ("  test_space ", "test_space")):
+        got = {(r.namespace, r.name): r.rows for r in publish_views(spark, {"sample_model": query}, given).collect()}
+        assert got == {(namespace, "sample_model"): 2}
     assert spark.sql("SELECT sum(x) FROM sample_model").first()[0] == 3
-    got = {(r.namespace, r.name): r.rows for r in publish_views(spark, {"sample_model": df}, "  test_space ").collect()}
-    assert got == {("test_space", "sample_model"): 2}
     assert spark.sql("SELECT count(*) FROM test_space.sample_model").first()[0] == 2
 
 
-def test_stored_tables_are_published_as_views(spark):
+def test_published_tables_show_later_writes(spark):
     schema = T.StructType([T.StructField("at", T.TimestampNTZType()), T.StructField("x", T.IntegerType())])
-    table = VersionedTable(spark, f"{new_workspace(spark, 'views')}/events", schema, "at")
-
-    def published():
-        publish_views(spark, {"events": table}, "view_space")
-        return sorted(r.x for r in spark.table("view_space.events").collect())
-
-    assert published() == []
+    table = DatedTable(spark, f"{new_workspace(spark, 'views')}/events", schema, "at")
+    assert publish_views(spark, {"events": table.as_query()}).first().rows == 0
     table.overwrite(spark.createDataFrame([(dt.datetime(2025, 1, 1, 9), 1), (dt.datetime(2025, 1, 2, 9), 2)], schema))
-    assert published() == [1, 2]
-    # One date is replaced; the view then reads both folders.
-    table.replace_partitions(spark.createDataFrame([(dt.datetime(2025, 1, 2, 9), 3)], schema))
-    assert published() == [1, 3]
-    assert spark.table("view_space.events").schema["at"].dataType == T.TimestampNTZType()
+    for namespace, name in ((None, "events"), ("view_space", "view_space.events")):
+        publish_views(spark, {"events": table.as_query()}, namespace)
+        assert spark.table(name).schema["at"].dataType == T.TimestampNTZType()
+    day = dt.date(2025, 1, 2)
+    table.replace_dates(spark.createDataFrame([(dt.datetime(2025, 1, 2, 9), 3)], schema), [day], "later")
+    for name in ("events", "view_space.events"):
+        assert sorted(r.x for r in spark.table(name).collect()) == [1, 3]
