@@ -65,6 +65,10 @@ class ItemAutomaton:
                     while self.longest[self.link[at]] >= length:
                         at = self.link[at]
                     self.items.setdefault(at, {}).setdefault(length, set()).add(item)
+        #: For each state, the nearest one on its way along the suffix links that ends a window; 0 without any.
+        self.window_end = [0] * len(self.next)
+        for state in sorted(range(1, len(self.next)), key=self.longest.__getitem__):
+            self.window_end[state] = state if state in self.items else self.window_end[self.link[state]]
 
     def _extend(self, last: int, w: int) -> int:
         known = self.next[last].get(w)
@@ -108,8 +112,8 @@ class ItemAutomaton:
 
     def windows_at(self, state: int, matched: int) -> Iterator[tuple[int, set]]:
         """All windows that end at a state reached with a match of that length."""
-        while state > 0:
-            for length, items in self.items.get(state, {}).items():
+        while state := self.window_end[state]:
+            for length, items in self.items[state].items():
                 if length <= matched:
                     yield length, items
             state = self.link[state]
@@ -293,25 +297,25 @@ def benchmark_hits(
     words, counted from 0, last included) and ``items`` (ids, sorted as text).
     """
     spark = docs.sparkSession
+    automata = [spark.sparkContext.broadcast(a) for a in _automata(benchmark, window, automaton_words)]
     texts = docs.select("doc_id", "text")
-    parts = [
-        texts.mapInArrow(_search_batches(spark.sparkContext.broadcast(automaton)), _HITS)
-        for automaton in _automata(benchmark, window, automaton_words)
-    ]
-    if len(parts) == 1:
-        return parts[0].withColumn("items", F.array_sort("items"))
-    # One row for each document and automaton; documents repeat no id here.
-    every = stored(reduce(DataFrame.unionAll, parts), "benchmark-hits")
-    return (
-        every.groupBy("doc_id", "n_words")
+    if len(automata) == 1:
+        return texts.mapInArrow(_search_batches(automata[0]), _HITS).withColumn("items", F.array_sort("items"))
+    # Ids may be missing or repeat, so rows get numbers of their own, stored to stay the same.
+    rows = stored(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    numbered = rows.select(F.col("row").alias("doc_id"), "text")
+    every = stored(reduce(DataFrame.unionAll, [numbered.mapInArrow(_search_batches(a), _HITS) for a in automata]), "benchmark-hits")
+    hits = (
+        every.groupBy(F.col("doc_id").alias("row"), "n_words")
         .agg(F.collect_list("spans").alias("lists"), F.collect_list("items").alias("found"))
         .select(
-            "doc_id",
+            "row",
             "n_words",
             F.expr(_joined_spans("lists")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten("found"))).alias("items"),
         )
     )
+    return rows.select("row", "doc_id").join(hits, "row").drop("row")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -188,7 +188,12 @@ def _alike(pairs: DataFrame, prefixes: DataFrame, docs: DataFrame, words: int, p
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every document."""
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every document.
+
+    ``percent`` must be above 50: different sets that are linked then share two shingles at least.
+    """
+    if percent <= 50:
+        raise ValueError("percent must be above 50")
     every = _prefixes(docs, _frequencies(docs, words), words, percent)
     same = every.where("n > 0 and doc_id is not null").groupBy("digest", "digest2", "n").agg(F.min("doc_id").alias("first_id"))
     same = stored(same, "equal-sets")
@@ -254,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     return (
         every.join(same, ["digest", "digest2", "n"], "left")
         .join(groups, "first_id", "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first_id", "doc_id").alias("component_id"))
+        .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id")).alias("component_id"))
     )
 
 

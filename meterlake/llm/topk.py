@@ -10,8 +10,8 @@ blocks are the result.
 
 Every vector is searched, and nothing is approximated.  Ties go to the smaller
 id.  A vector that is null, or holds a null or non-finite component, takes no
-part, neither does a candidate of another length than the query.  Repeated rows
-of other ids are candidates each by itself.
+part, neither does a candidate of another length than the query.  A repeated row
+counts once, as a query and as a candidate.
 """
 
 from __future__ import annotations
@@ -70,11 +70,20 @@ class SortedLists:
         return [(int(s), int(i)) for s, i in zip(scores, self.ids[rows])]
 
 
+def _distinct(rows: pa.Table) -> pa.Table:
+    """``rows`` without those that repeat another one."""
+    ids = rows["vec_id"].to_pylist()
+    if len(set(ids)) == len(ids):
+        return rows
+    return rows.take(list({(i, *v): at for at, (i, v) in enumerate(zip(ids, rows["embedding"].to_pylist()))}.values()))
+
+
 def _search_block(k: int):
     def search(key: tuple, vectors: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[int, int, int]] = []
         if len(vectors) and len(queries):
             dims = key[0].as_py()
+            vectors, queries = _distinct(vectors), _distinct(queries)
             x, q = _matrix(vectors["embedding"], dims), _matrix(queries["embedding"], dims)
             most = float(np.abs(x).max(initial=0) * np.abs(q).max(initial=0) * dims)
             # Sums of whole numbers are exact in the narrowest type that holds them all.

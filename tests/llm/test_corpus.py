@@ -100,6 +100,33 @@ def test_benchmark_passages_match_brute_force(spark):
     ]
 
 
+def test_hits_do_not_depend_on_the_number_of_automata(spark):
+    texts = ["a b c d e", "v w x y z", None, "a b c d e"]
+    docs = frame(spark, texts).selectExpr("if(doc_id = 3, null, 7L) as doc_id", "text")
+    benchmark = spark.createDataFrame([(1, "a b c d e"), (2, "v w x y z")], "item_id long, text string")
+    found = [
+        sorted((r.doc_id or 0, r.n_words, r["items"]) for r in decontaminate.benchmark_hits(docs, benchmark, automaton_words=n).collect())
+        for n in (100, 5)
+    ]
+    assert found[0] == found[1] == [(0, 5, ["1"]), (7, 0, []), (7, 5, ["1"]), (7, 5, ["2"])]
+
+
+def test_repetitive_texts_are_searched_in_linear_time():
+    word = np.ones(20_000, np.uint64)
+    automaton = decontaminate.ItemAutomaton([("x", word[:5_000])], 10)
+    assert len(list(automaton.windows_at(*automaton.step(0, 0, 0)))) == 0
+    spans, items = automaton.search(word)
+    assert spans == [(0, 19_999)] and items == {"x"}
+    assert max(sum(1 for _ in automaton.windows_at(s, 5_000)) for s in range(len(automaton.next))) == 1
+
+
+def test_documents_without_an_id_are_in_no_group(spark):
+    docs = frame(spark, ["one two three"] * 3).selectExpr("nullif(doc_id, 0) as doc_id", "text")
+    assert sorted((r.doc_id or 0, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect()) == [(0, None), (1, 1), (2, 1)]
+    with pytest.raises(ValueError):
+        near_duplicates.near_duplicate_groups(docs, 1, 50)
+
+
 def test_benchmark_passages_are_cut(spark):
     item = " ".join(f"Item{i}" for i in range(12))
     docs = frame(spark, [f"Before it. {item}. After it, and a good deal more than the passage that stood here a moment ago.", item, "clean", None])
@@ -171,6 +198,11 @@ def test_nearest_vectors_match_brute_force(spark):
         best = sorted(((-int(whole[q] @ whole[i]), i) for i in range(300) if i != q))[:5]
         assert found[q] == [(i, -s) for s, i in best]
     assert found[1030] == [(1031, 256 * 128 + 512 * 128)] and not {1000, 1010, 1020} & set(found)
+    # Repeated rows, queries among them, change nothing.
+    again = topk.nearest_vectors(vectors.union(vectors.where("vec_id < 50")), F.col("vec_id") % 10 == 0, 5)
+    assert {(r.query_id, r["rank"], r.vec_id) for r in again.collect()} == {
+        (q, n, i) for q, best in found.items() for n, (i, _) in enumerate(best, 1)
+    }
 
 
 def test_threshold_algorithm_stops_early():
