@@ -10,9 +10,10 @@ pass counts these and their negative border: all phrases that are not proposed,
 but whose parts one word shorter are.  Where a phrase of the border turns out
 frequent, longer ones may have been overlooked, so it is added to the proposals
 and a further pass counts all longer phrases that it allows, step by step up to the
-longest.  Then nothing is overlooked.  Phrases are counted by hashes of 64 bits.  A last pass spells the frequent ones
-out; each is looked for only in texts of one ``home``, a number drawn from the whole
-text, so that a phrase that is everywhere is not spelt by every task.
+longest.  Then nothing is overlooked.  Phrases are counted by hashes of 64 bits.  A
+last pass spells the frequent ones out; each is looked for only in texts of one
+``home``, a number drawn from the whole text, so that a phrase that is everywhere is
+not spelt by every task.
 
 What is proposed is kept in a Bloom filter of fixed size (``bits``).  Phrases found
 in it by chance are counted, too, and change nothing.  The sample decides only what

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from meterlake.llm.stored import small_batches
+
 #: Bits of a filter; a filter of this size is sent to every executor, whatever the input.
 BITS = 1 << 26
 #: Bytes that are merged as one row.
@@ -78,7 +80,9 @@ def filled_filter(
     schema = "slice int, once binary, again binary"
     merged = BloomFilter(bits)
     size = min(SLICE, len(merged.data))
-    for k, packed, _ in rows.mapInArrow(fill, schema).repartition("slice").mapInArrow(merge, schema).collect():
+    with small_batches(rows.sparkSession):
+        slices = rows.mapInArrow(fill, schema).repartition("slice").mapInArrow(merge, schema).collect()
+    for k, packed, _ in slices:
         merged.data[k * size : (k + 1) * size] = np.frombuffer(zlib.decompress(packed), np.uint8)
     return merged
 

@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.components import connected_components
-from meterlake.llm.stored import stored
+from meterlake.llm.stored import small_batches, stored
 from meterlake.llm.words import NOT_SPACE, run_hashes, text_blocks, text_bytes, word_hashes
 
 WORDS = 5
@@ -86,7 +86,8 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
         yield _slices(total)
 
     schema = "slice int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
+    with small_batches(docs.sparkSession):
+        rows = docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
     counts = np.zeros(COUNTERS, np.int64)
     for k, packed in rows:
         counts.reshape(_SLICES, -1)[k] = np.frombuffer(zlib.decompress(packed), np.int64)
