@@ -111,7 +111,7 @@ def run_month(
         require_passed(file_checks(batch, code_parents(source)))
     append_month(batch, raw_table)
     raw = read_raw_table(spark, raw_table)
-    inputs = TripInputs(raw, source.raw_zones, source.vendors, source.rate_codes, source.payment_types, source.store_flags)
+    inputs = source.with_raw(raw)
     next_month = (month.replace(day=1) + dt.timedelta(days=31)).replace(day=1)
     log_freshness(source_freshness(raw, dt.datetime.combine(next_month, dt.time())))
     load_incremental(store, inputs, again=[month])

@@ -36,6 +36,10 @@ class TripInputs:
             flagged, self.zones, self.vendors, self.rate_codes, self.payment_types, self.store_flags
         )
 
+    def with_raw(self, raw: DataFrame) -> TripInputs:
+        """The same lookups with other raw trips."""
+        return TripInputs(raw, self.raw_zones, self.vendors, self.rate_codes, self.payment_types, self.store_flags)
+
 
 class FolderInputs(TripInputs):
     """The tables of one folder, each opened when it is first used, so that a job

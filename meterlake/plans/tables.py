@@ -26,7 +26,7 @@ from meterlake.operators.staging import reconciled_trips
 from meterlake.plans.inputs import TripInputs
 from meterlake.schemas import CLEANED_SCHEMA, FACT_SCHEMA
 from meterlake.sources.storage import DatedTable, new_workspace
-from meterlake.sources.trips import land_monthly_file, landed_months, read_raw_table
+from meterlake.sources.trips import land_monthly_file, landed_months, read_raw_table, replace_month
 
 
 def lookback_bound(latest: dt.datetime | None, days: int = LOOKBACK_DAYS) -> dt.datetime | None:
@@ -253,3 +253,14 @@ def repair_drift(store: TripStore, inputs: TripInputs) -> TripStore:
     if dates:
         store.fact.replace_dates(fact_of(flag_trips(store.cleaned.read(dates=dates))), dates, "repair")
     return store
+
+
+def replace_reissued_file(store: TripStore, lookups: TripInputs, batch: DataFrame, month: dt.date, raw_table: str) -> TripStore:
+    """Take a file that its publisher has reissued: ``batch`` replaces the rows of ``month``.
+
+    Afterwards both tables are what a full refresh would give, so trips that only
+    the old file held are gone.  Only pickup dates on which something differs are
+    written, and the same file again writes none.
+    """
+    replace_month(batch, month, raw_table)
+    return repair_drift(store, lookups.with_raw(read_raw_table(store.spark, raw_table)))

@@ -48,6 +48,12 @@ def append_month(batch: DataFrame, raw_table_path: str) -> None:
     )
 
 
+def replace_month(batch: DataFrame, month: dt.date, raw_table_path: str) -> None:
+    """Put ``batch`` in the place of all rows that the stored raw table has for the file of ``month``."""
+    columns = [c for c in RAW_TRIP_COLUMNS if c != "file_month"]
+    batch.select(*columns).write.mode("overwrite").parquet(f"{raw_table_path}/file_month={month.isoformat()}")
+
+
 def land_monthly_file(spark: SparkSession, path: str, month: dt.date, raw_table_path: str) -> None:
     """Append a monthly file as it is delivered, without ``file_month``, as the batch of ``month``."""
     batch = scan_raw_trips(spark, path).withColumn("file_month", F.lit(month.replace(day=1)))

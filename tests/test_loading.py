@@ -16,9 +16,11 @@ from meterlake.plans.tables import (
     lookback_bound,
     new_store,
     repair_drift,
+    replace_reissued_file,
     update_from_file,
 )
 from meterlake.sources.storage import DatedTable
+from meterlake.sources.trips import land_monthly_files
 from tests.rows import code_frames, negated, raw_frame, trip, zones_frame
 
 FEB = dt.date(2025, 2, 1)
@@ -178,3 +180,22 @@ def test_lasting_tables_take_file_after_file(spark, tmp_path):
     assert deliver("mar", MAR, [march]) == [40, 50, 60, 70]
     added = at(dt.datetime(2025, 3, 2, 9), total_amount=61.0)
     assert deliver("mar-again", MAR, [march, added]) == [40, 50, 60, 61, 70]
+
+
+def test_a_reissued_file_takes_the_old_ones_place(spark):
+    inputs = _inputs(spark, FEB_ROWS + MAR_ROWS)
+    raw_table = f"{new_store(spark).root}/raw"
+    land_monthly_files(spark, inputs.raw, raw_table)
+    store = full_refresh(new_store(spark), inputs)
+    files = set(store.fact.read().inputFiles())
+    # Made-up new delivery of February: the trip that March reverses is missing.
+    reissued = _inputs(spark, [IN_WINDOW, *MAR_ROWS])
+    february = raw_frame(spark, [IN_WINDOW])
+    replace_reissued_file(store, inputs, february, FEB, raw_table)
+    expected = full_refresh(new_store(spark), reissued)
+    assert as_rows(store.fact.read()) == as_rows(expected.fact.read())
+    assert as_rows(store.cleaned.read()) == as_rows(expected.cleaned.read())
+    after = set(store.fact.read().inputFiles())
+    assert any("2025-02-10" in f for f in files & after)
+    replace_reissued_file(store, inputs, february, FEB, raw_table)
+    assert set(store.fact.read().inputFiles()) == after
