@@ -171,12 +171,14 @@ def load_incremental(
 
 def refresh_cleaned(store: TripStore, inputs: TripInputs) -> None:
     """Replace the cleaned table by one built from every raw row."""
-    store.cleaned.overwrite(clean_trips(reconciled_trips(inputs.raw)))
+    months = [m.isoformat() for m in landed_months(inputs.raw)]
+    store.cleaned.overwrite(clean_trips(reconciled_trips(inputs.raw)), covers=months)
 
 
 def refresh_fact(store: TripStore, inputs: TripInputs) -> None:
     """Replace the fact by one built from the whole stored cleaned table."""
-    store.fact.overwrite(_fact_builder(inputs)(flag_trips(store.cleaned.read())))
+    months = [run for run in store.cleaned.runs() if run != "refresh"]
+    store.fact.overwrite(_fact_builder(inputs)(flag_trips(store.cleaned.read())), covers=months)
 
 
 def full_refresh(store: TripStore, inputs: TripInputs) -> TripStore:

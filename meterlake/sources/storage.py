@@ -106,9 +106,10 @@ class DatedTable:
                 raise
             return []
 
-    def _record(self, run: str, window_start: dt.datetime | None, staged: str | None, emptied: list[str], done: bool) -> None:
-        row = (run, window_start, staged, emptied, done, dt.datetime.now(dt.UTC))
-        self.spark.createDataFrame([row], _RUNS).coalesce(1).write.mode("append").parquet(f"{self.path}/runs")
+    def _record(self, run: str, window_start: dt.datetime | None, staged: str | None, emptied: list[str], done: bool, covers: Sequence[str] = ()) -> None:
+        now = dt.datetime.now(dt.UTC)
+        rows = [(name, window_start, staged, emptied, done, now) for name in (run, *covers)]
+        self.spark.createDataFrame(rows, _RUNS).coalesce(1).write.mode("append").parquet(f"{self.path}/runs")
 
     def runs(self) -> dict[str, dt.datetime | None]:
         """Names of all completed runs, with the start of each one's window."""
@@ -123,11 +124,14 @@ class DatedTable:
             self._replace(last.staged, last.emptied)
             self._record(last.run, last.window_start, last.staged, [], True)
 
-    def overwrite(self, df: DataFrame, run: str = "refresh") -> None:
-        """Replace the whole table by ``df``; dates that do not occur any more are gone."""
+    def overwrite(self, df: DataFrame, run: str = "refresh", covers: Sequence[str] = ()) -> None:
+        """Replace the whole table by ``df``; dates that do not occur any more are gone.
+
+        Runs named in ``covers`` count as completed, too, since ``df`` holds their rows.
+        """
         self._record(run, None, None, [], False)
         self._write(df, self.rows, "static")
-        self._record(run, None, None, [], True)
+        self._record(run, None, None, [], True, covers)
 
     def upsert(
         self,

@@ -199,3 +199,11 @@ def test_a_reissued_file_takes_the_old_ones_place(spark):
     assert any("2025-02-10" in f for f in files & after)
     replace_reissued_file(store, inputs, february, FEB, raw_table)
     assert set(store.fact.read().inputFiles()) == after
+
+
+def test_a_load_after_a_refresh_takes_new_files_only(spark):
+    store = full_refresh(new_store(spark), _inputs(spark, FEB_ROWS))
+    load_incremental(store, _inputs(spark, FEB_ROWS + MAR_ROWS))
+    for table in (store.cleaned, store.fact):
+        windows = table.runs()
+        assert windows["2025-02-01"] is None and windows["2025-03-01"] == dt.datetime(2025, 1, 24, 10)
