@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators import quality as q
 from meterlake.schemas import RAW_SOURCE_COLUMNS
 
 
-def file_checks(raw: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """One row per file, check and column with the number of failing rows.
-
-    ``parents`` maps a raw column to (lookup table, key column).  The checks on
-    single rows are counters of one aggregate per file; codes are counted per file
-    before they meet their lookups.
-    """
+def row_failures() -> dict[tuple[str, str], Column]:
+    """For each check of single rows and its column, whether a raw row fails it (null counts as no)."""
     charged = F.col("payment_type").isNotNull() & (F.col("payment_type") != 0)
     floor = F.lit(q.NOT_BEFORE).cast("timestamp_ntz")
     failing = {
@@ -25,6 +20,17 @@ def file_checks(raw: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> Da
     failing |= {("accepted_values", c): ~F.col(c).isin(values) for c, values in q.RAW_ACCEPTED.items()}
     failing |= {("not_negative", c): F.col(c) < 0 for c in ("passenger_count", "trip_distance")}
     failing |= {("not_before", c): F.col(c) < floor for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime")}
+    return failing
+
+
+def file_checks(raw: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """One row per file, check and column with the number of failing rows.
+
+    ``parents`` maps a raw column to (lookup table, key column).  The checks on
+    single rows are counters of one aggregate per file; codes are counted per file
+    before they meet their lookups.
+    """
+    failing = row_failures()
     counters = raw.groupBy("file_month").agg(
         *[F.count_if(condition).alias(f"{check}:{c}") for (check, c), condition in failing.items()]
     )
