@@ -19,14 +19,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.quality import in_fold
+from meterlake.llm.sampling import hashed_sample
 from meterlake.llm.words import text_blocks, text_bytes
 
 FEATURES = 1 << 12
-#: Spark keeps so many rows of a language in every task before it gathers them.
+#: Rows that are learnt from at most, dealt evenly over the languages.
 SAMPLE = 1_000
 UNDETERMINED = "und"
 #: A second language within this share of the loss range makes a text ambiguous.
@@ -98,12 +99,9 @@ def _train_bit(x: np.ndarray, y: np.ndarray, steps: int = 150) -> tuple[np.ndarr
 def train_language(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """Learn from the ``text`` and ``lang`` of ``docs``; None if no row has both."""
     spark = docs.sparkSession
-    turn = Window.partitionBy("lang").orderBy("order", "doc_id")
+    known = docs.where("text is not null and lang is not null and doc_id is not null").select("doc_id", "lang")
     chosen = (
-        docs.where("text is not null and lang is not null and doc_id is not null")
-        .select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
-        .withColumn("turn", F.row_number().over(turn))
-        .where(F.col("turn") <= sample)
+        hashed_sample(known, "lang", ["doc_id"], sample)
         .orderBy("turn", "order", "lang", "doc_id")
         .limit(sample)
         .select("doc_id", "order")

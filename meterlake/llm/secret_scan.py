@@ -20,10 +20,11 @@ import math
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.spans import ARROW_SPANS, SPANS, Span, count_of, listed, per_text, span_rows
+from meterlake.llm.sampling import hashed_sample
+from meterlake.llm.spans import ARROW_SPANS, SPANS, Span, count_of, listed, meeting, per_text, span_rows
 from meterlake.llm.stored import stored
 
 KINDS = ("assign", "access", "hex")
@@ -61,12 +62,11 @@ def other_tokens(text: str, taken: list[Span]) -> list[tuple[int, int, str]]:
     """Long tokens with a digit and a letter outside the spans already found."""
     if not _DIGIT.search(text):
         return []
+    meets = meeting(taken)
     return [
         (m.start(), m.end(), m[0])
         for m in _TOKEN.finditer(text)
-        if _DIGIT.search(m[0])
-        and not m[0].isdigit()
-        and not any(a < m.end() and m.start() < b for _, a, b in taken)
+        if _DIGIT.search(m[0]) and not m[0].isdigit() and not meets(*m.span())
     ]
 
 
@@ -176,16 +176,11 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         ),
         "secret-candidates",
     )
-    known = found.select(F.explode(F.arrays_zip("base.kind", "credentials")).alias("c")).select("c.*").toDF("kind", "token")
-    plain = found.select(F.explode("others.token").alias("token")).select(F.lit(BACKGROUND).alias("kind"), "token")
-    turn = Window.partitionBy("kind").orderBy(F.xxhash64("token"), "token")
-    sample = (
-        known.unionByName(plain)
-        .where(F.length("token") <= LONGEST_EXAMPLE)
-        .withColumn("turn", F.row_number().over(turn))
-        .where(F.col("turn") <= SAMPLE)
-        .collect()
-    )
+    known = found.select("doc_id", F.explode(F.arrays_zip("base.kind", "credentials")).alias("c")).select("doc_id", "c.*").toDF("doc_id", "kind", "token")
+    plain = found.select("doc_id", F.explode("others.token").alias("token")).withColumn("kind", F.lit(BACKGROUND))
+    tokens = known.unionByName(plain).where(F.length("token") <= LONGEST_EXAMPLE)
+    # Hashed with its document, so that a token that many documents hold is not drawn as a whole.
+    sample = hashed_sample(tokens, "kind", ["token", "doc_id"], SAMPLE).select("kind", "token").collect()
     examples: dict[str, list[str]] = {}
     for row in sample:
         examples.setdefault(row["kind"], []).append(character_classes(row["token"]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -18,6 +19,24 @@ def span_rows(spans: list[Span]) -> list[dict]:
     return [{"kind": k, "start": a, "end": b} for k, a, b in spans]
 
 
+def meeting(spans: list[Span]) -> Callable[[int, int], bool]:
+    """A test whether a range has a character in common with any of ``spans``."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for a, b in sorted((a, b) for _, a, b in spans):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+
+    def meets(a: int, b: int) -> bool:
+        next_span = bisect_right(ends, a)
+        return next_span < len(starts) and starts[next_span] < b
+
+    return meets
+
+
 def per_text(docs: DataFrame, find: Callable[[str], tuple], columns: str, types: Sequence[pa.DataType]) -> DataFrame:
     """``doc_id`` and what ``find`` returns for each whole text (null as empty), one column for each item."""
 

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from meterlake.llm import (
     personal_data,
     quality,
     repeats,
+    sampling,
     secret_scan,
     sharding,
     topk,
@@ -326,6 +328,54 @@ def test_personal_data(spark):
     assert found[0].spans == "email:5:20"
 
 
+def test_rule_spans_equal_the_plain_patterns():
+    """Random texts of the characters that matter, against the patterns as they are defined."""
+    r = random.Random(23)
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    token = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+    for _ in range(20_000):
+        text = "".join(r.choices("0123456789. a@-", [3, 3, 3, 1, 1, 3, 1, 1, 1, 1, 9, 1, 1, 1, 1], k=40))
+        expected = [("ip", *m.span()) for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s for s in personal_data.rule_spans(text) if s[0] == "ip"] == expected
+        secret = "".join(r.choices(["token=", "a1b2c3d4", "0" * 12, " ", "AKIA", "Z9" * 8, '"', "key"], k=12))
+        rules = [s for s, _ in secret_scan.rule_spans(secret)]
+        free = [
+            m.span()
+            for m in token.finditer(secret)
+            if re.search("[0-9]", m[0]) and not m[0].isdigit() and not any(a < m.end() and m.start() < b for _, a, b in rules)
+        ]
+        assert [(a, b) for a, b, _ in secret_scan.other_tokens(secret, rules)] == free
+
+
+def test_long_runs_and_many_finds_are_scanned_in_linear_time():
+    # Would take minutes if each digit or each find were compared with all others.
+    start = time.process_time()
+    personal_data.proposals("7" * 1_000_000, personal_data.rule_spans("7" * 1_000_000))
+    text = "token=abc123def " "x1y2z3x1y2z3x1y2z3 a.b@example.org " * 20_000
+    secret_scan.other_tokens(text, [s for s, _ in secret_scan.rule_spans(text)])
+    personal_data.proposals(text, personal_data.rule_spans(text))
+    assert time.process_time() - start < 20
+
+
+def test_spelt_out_addresses_are_told_from_prose(spark):
+    # Made-up people and sentences.
+    r = random.Random(29)
+    texts = []
+    for _ in range(400):
+        name = "".join(r.choices("abcdefgh", k=r.randrange(3, 9)))
+        texts += [f"mail {name}@{name[::-1]}.{r.choice(['org', 'com', 'net'])} today", f"we meet at {name} dot then"]
+    texts += ["write to jane (at) sample (dot) org soon", "look at figure dot below", "jane.doe@sample.org"]
+    found = {x.doc_id: x.spans for x in personal_data.personal_data_report(frame(spark, texts)).collect()}
+    assert found[800] == f"address:9:{9 + len('jane (at) sample (dot) org')}" and found[801] == "" and found[802] == "email:0:19"
+    assert not any(found[i] for i in range(1, 800, 2))
+
+
+def test_samples_are_bounded_and_whole_for_small_groups(spark):
+    rows = spark.range(50_000).selectExpr("id", "if(id < 30, 'few', 'many') as kind")
+    found = [(x.kind, x.turn) for x in sampling.hashed_sample(rows, "kind", ["id"], 200).collect()]
+    assert sorted(found) == [("few", n) for n in range(1, 31)] + [("many", n) for n in range(1, 201)]
+
+
 def test_empty_tables_and_odd_rows(spark, odd):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
