@@ -1,10 +1,9 @@
 """Built-in column expressions used throughout the pipeline.
 
-Everything here is plain Spark SQL arithmetic, so it stays inside whole-stage
-code generation.  Rounding is exact: money arrives as doubles, and the
-half-away-from-zero rounding the reports promise is decided on the double's
-exact binary value (or on exact integer ratios), never on a second rounded
-double.
+Everything here is plain Spark SQL, computed in the JVM.  Rounding is exact:
+money arrives as doubles, and the half-away-from-zero rounding the reports
+promise is decided on the double's exact binary value (or on exact integer
+ratios), never on a second rounded double.
 """
 
 from __future__ import annotations
@@ -16,29 +15,27 @@ _EPOCH = "1970-01-01 00:00:00"
 
 def _cents_sql(x: str) -> str:
     """SQL text of :func:`cents_half_away` for the column reference ``x``."""
-    a = f"abs({x})"
-    p = f"({a} * 100D)"
-    whole = f"floor({p})"
-    # Only reached when x * 100 lands exactly on a half: the exact error of that
-    # product tells whether the true value is below.  It is found by splitting x
-    # into two halves whose products with 100 are exact.
-    high = f"(134217729D * {a} - (134217729D * {a} - {a}))"
-    tie = f"CASE WHEN ({high} * 100D - {p}) + ({a} - {high}) * 100D < 0D THEN 0 ELSE 1 END"
-    up = f"CASE WHEN {p} - {whole} > 0.5D THEN 1 WHEN {p} - {whole} < 0.5D THEN 0 ELSE {tie} END"
-    return f"(signum({x}) * ({whole} + {up}))"
+    p = f"({x} * 100D)"
+    # Only reached when x * 100 lands exactly on a half.  The remainder of 200 x by x is
+    # exact: it is small where the true product lies below the half, else 0 or close to x.
+    below = f"exists(array({x}), v -> (v * 200D) % v / v BETWEEN 1e-300D AND 0.5D)"
+    return f"IF(abs({p} - rint({p})) < 0.5D, rint({p}), {p} + signum({x}) * IF({below}, -0.5D, 0.5D))"
 
 
 def cents_half_away(x: str) -> Column:
     """Whole cents of the double column ``x``, rounded half away from zero on
     its exact value.
 
-    The product ``|x| * 100`` in floating point is off from the true product
+    The product ``x * 100`` in floating point is off from the true product
     by less than half a unit in its last place, so whenever its fraction is
     not exactly one half it already tells the right direction.  When it is
     exactly one half, the product may have been rounded onto the half from
-    just below (1.115 is really 1.11499999...), and the exact rounding error,
-    recovered from the two halves of the number, decides.  The expression stays small,
-    which keeps whole-stage generated code within what the JIT compiles.
+    just below (1.115 is really 1.11499999...), and an exact remainder decides.
+
+    That rare case is a lambda function on purpose.  Spark computes columns that
+    contain one with many small generated methods instead of a single large one,
+    and the JVM compiles only methods of up to 8,000 bytes; the conversion of all
+    amounts of a trip would be longer, and interpreted.
     Returns a double holding an integer, or null.
     """
     return F.expr(_cents_sql(_quote(x)))

@@ -4,7 +4,10 @@ filters and column pruning reaching the Parquet scan."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -27,6 +30,22 @@ def test_fact_plan(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_generated_methods_are_small_enough_to_be_compiled(spark, small_dir):
+    inputs = I.read_inputs(spark, small_dir)
+    text = io.StringIO()
+    # An adaptive plan has no generated code before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with contextlib.redirect_stdout(text):
+            reconciled_trips(inputs.raw).explain("codegen")
+            I.fact(inputs).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue())]
+    # The JVM never compiles longer methods.
+    assert sizes and max(sizes) <= 8000, sizes
+
+
 def test_lookback_reaches_the_scan(spark, small_dir):
     raw = I.read_inputs(spark, small_dir).raw
     bound = dt.datetime(2025, 1, 25)
