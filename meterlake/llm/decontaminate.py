@@ -10,12 +10,14 @@ Words are runs of ASCII letters, digits and non-ASCII characters; A-Z count as
 a-z.  Null and empty texts have no words and are never contaminated.  Repeated
 items share their windows and are all reported; an item without an id can hit
 words but is not reported.  Benchmarks of more words than ``automaton_words``
-are searched with one automaton after another, so that each stays small enough
-to be sent to all executors, whatever the size of the benchmark.
+are dealt into blocks with an automaton each, so that each stays small enough
+to be built by one task and sent to all executors, whatever the size of the
+benchmark.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from functools import reduce
 
@@ -31,6 +33,9 @@ from meterlake.llm.words import ALPHANUMERIC, text_blocks, text_bytes, word_hash
 WINDOW = 10
 AUTOMATON_WORDS = 250_000
 
+#: What :data:`ALPHANUMERIC` bytes are in characters.
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+
 _HITS = "doc_id long, n_words long, spans array<struct<first:long,last:long>>, items array<string>"
 
 
@@ -147,18 +152,27 @@ class ItemAutomaton:
 
 
 def _automata(benchmark: DataFrame, window: int, automaton_words: int) -> Iterator[ItemAutomaton]:
-    """Automata over blocks of items, read one after another to the driver."""
-    block: list[tuple[str | None, np.ndarray]] = []
-    size = 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").toLocalIterator():
-        data, offsets = text_bytes(pa.array([row[1]]))
-        hashes, _, _ = word_hashes(data, offsets, ALPHANUMERIC)
-        if block and size + len(hashes) > automaton_words:
-            yield ItemAutomaton(block, window)
-            block, size = [], 0
-        block.append((row[0], hashes))
-        size += len(hashes)
-    yield ItemAutomaton(block, window)
+    """Automata over blocks of about ``automaton_words`` words of items, each built in a task of its own."""
+
+    def build(items: pa.Table) -> pa.Table:
+        data, offsets = text_bytes(items.column("text").combine_chunks())
+        hashes, _, text = word_hashes(data, offsets, ALPHANUMERIC)
+        words = np.split(hashes, np.searchsorted(text, np.arange(1, len(items))))
+        automaton = ItemAutomaton(list(zip(items.column("item_id").to_pylist(), words)), window)
+        return pa.table({"automaton": pa.array([pickle.dumps(automaton)], pa.binary())})
+
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
+    n_words = items.agg(F.sum(F.regexp_count("text", F.lit(_WORD)))).first()[0] or 0
+    blocks = max(1, -(-n_words // automaton_words))
+    # Equal texts meet in one block, where they share their states.
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)))
+    built = stored(dealt.groupBy("block").applyInArrow(build, "automaton binary"), "item-automata")
+    found = False
+    for row in built.toLocalIterator():
+        found = True
+        yield pickle.loads(row.automaton)
+    if not found:
+        yield ItemAutomaton([], window)
 
 
 def _search_batches(shared: Broadcast):
