@@ -107,9 +107,15 @@ class DatedTable:
             return []
 
     def _record(self, run: str, window_start: dt.datetime | None, staged: str | None, emptied: list[str], done: bool, covers: Sequence[str] = ()) -> None:
-        now = dt.datetime.now(dt.UTC)
-        rows = [(name, window_start, staged, emptied, done, now) for name in (run, *covers)]
-        self.spark.createDataFrame(rows, _RUNS).coalesce(1).write.mode("append").parquet(f"{self.path}/runs")
+        # Literals need no Python worker, unlike rows handed over by createDataFrame.
+        self.spark.range(0, 1, 1, 1).select(
+            F.explode(F.array(*[F.lit(name) for name in (run, *covers)])).alias("run"),
+            F.lit(window_start and window_start.isoformat()).cast("timestamp_ntz").alias("window_start"),
+            F.lit(staged).cast("string").alias("staged"),
+            F.array(*[F.lit(d) for d in emptied]).cast("array<string>").alias("emptied"),
+            F.lit(done).alias("done"),
+            F.current_timestamp().alias("at"),
+        ).write.mode("append").parquet(f"{self.path}/runs")
 
     def runs(self) -> dict[str, dt.datetime | None]:
         """Names of all completed runs, with the start of each one's window."""
