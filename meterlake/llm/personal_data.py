@@ -7,13 +7,13 @@ judge these by their format and by the words around them.  What the fixed rules
 find are the positive examples; candidates that no format could make personal,
 such as "at noon dot then", are the negative ones, and those in between are left
 to the trees.  A spelt-out address is judged in its usual form, so that addresses
-written with an ``@`` teach it.  Part of the sample is kept aside to choose, for
+written with an ``@`` teach it.  A quarter of the examples is kept aside to choose, for
 each kind, the lowest probability at which ``PRECISION`` of the spans above it are
 right; candidates above it are reported.
 
-At most ``SAMPLE`` candidates of each kind are learnt from, those with the smallest
-hashes; every text is scanned whole.  Null texts count as empty.  Without examples of
-both classes, the fixed rules stand alone.
+The trees and these levels come from the examples of all texts, and every text is
+scanned whole.  Null texts count as empty.  Without examples of both classes, the fixed
+rules stand alone.
 """
 
 from __future__ import annotations
@@ -26,13 +26,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.sampling import hashed_sample
 from meterlake.llm.spans import ARROW_SPANS, SPANS, Span, count_of, listed, meeting, per_text, span_rows
 from meterlake.llm.stored import stored
 
 KINDS = ("email", "ip", "card", "phone")
 PROPOSED = ("address", "digits")
-SAMPLE = 10_000
 PRECISION = 0.99
 TREES = 8
 DEPTH = 3
@@ -143,28 +141,27 @@ def _scan(text: str) -> tuple:
 
 def _judged(candidates: DataFrame) -> DataFrame | None:
     """Candidates that the trees take for personal data, or None without examples to learn from."""
-    labelled = hashed_sample(candidates.where("label is not null"), "kind", ["row", "start", "end"], SAMPLE).select(
-        "kind", "label", "order", array_to_vector("features").alias("features")
-    )
-    sample = stored(labelled, "personal-data-sample")
-    aside = F.pmod("order", F.lit(4)) == 0
-    if sample.where(~aside).agg(F.count_distinct("label")).first()[0] < 2:
+    vectors = candidates.withColumn("features", array_to_vector("features"))
+    aside = F.pmod(F.xxhash64("row", "start", "end"), F.lit(4)) == 0
+    examples = vectors.where("label is not null")
+    if examples.where(~aside).agg(F.count_distinct("label")).first()[0] < 2:
         return None
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=1, cacheNodeIds=False)
-    model = trees.fit(sample.where(~aside))
+    model = trees.fit(examples.where(~aside).select("label", "features"))
     chance = F.round(vector_to_array("probability")[1], 6)
-    above = Window.partitionBy("kind").orderBy(F.desc("chance")).rangeBetween(Window.unboundedPreceding, 0)
+    # Counted by probability first: the trees give few different ones, however many examples there are.
+    above = Window.partitionBy("kind").orderBy(F.desc("chance"))
     levels = (
-        model.transform(sample.where(aside))
-        .select("kind", "label", chance.alias("chance"))
-        .withColumn("precision", F.avg("label").over(above))
+        model.transform(examples.where(aside))
+        .groupBy("kind", chance.alias("chance"))
+        .agg(F.sum("label").alias("right"), F.count("label").alias("all"))
+        .withColumn("precision", F.sum("right").over(above) / F.sum("all").over(above))
         .where(F.col("precision") >= PRECISION)
         .groupBy("kind")
         .agg(F.greatest(F.min("chance"), F.lit(0.5)).alias("level"))
     )
     # What meets a span of the fixed rules is reported with it already.
-    open_ones = candidates.where("label is null or label = 0")
-    judged = model.transform(open_ones.withColumn("features", array_to_vector("features")))
+    judged = model.transform(vectors.where("label is null or label = 0"))
     return judged.join(F.broadcast(levels), "kind").where(chance >= F.col("level")).select("row", "kind", "start", "end")
 
 

@@ -12,6 +12,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from meterlake.llm import (
     decontaminate,
     language,
@@ -190,8 +192,6 @@ def test_nearest_vectors_match_brute_force(spark):
     rows = [(i, [float(v) for v in row]) for i, row in enumerate(x)]
     rows += [(1000, None), (1010, [float("nan")] * 6), (1020, [None] * 6), (1030, [1.0, 2.0]), (1031, [0.5, 0.5])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    from pyspark.sql import functions as F
-
     found = {}
     for r in topk.nearest_vectors(vectors, F.col("vec_id") % 10 == 0, 5).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))
@@ -357,6 +357,18 @@ def test_long_runs_and_many_finds_are_scanned_in_linear_time():
     assert time.process_time() - start < 20
 
 
+def test_rare_examples_of_personal_data_are_learnt_from(spark):
+    # Made-up candidates: a few wrong ones among 40,000 that are right, and two to be judged.
+    order = F.xxhash64("row", "start", "end")
+    examples = spark.range(40_000).select(F.col("id").alias("row"), F.lit("digits").alias("kind"), F.lit(0).alias("start"), F.lit(9).alias("end"))
+    wrong = order > 2**63 - 2**63 // 500
+    candidates = examples.select("*", F.when(wrong, 0.0).otherwise(1.0).alias("label")).withColumn("features", F.array("label"))
+    columns = "row long, kind string, start int, end int, label double, features array<double>"
+    judged = spark.createDataFrame([(-1, "digits", 0, 9, None, [1.0]), (-2, "digits", 0, 9, None, [0.0])], columns)
+    found = personal_data._judged(candidates.unionByName(judged))
+    assert found is not None and [r.row for r in found.collect()] == [-1]
+
+
 def test_spelt_out_addresses_are_told_from_prose(spark):
     # Made-up people and sentences.
     r = random.Random(29)
