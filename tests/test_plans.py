@@ -16,6 +16,7 @@ from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.flagging import flag_trips
 from meterlake.operators.staging import reconciled_trips
 from meterlake.plans import inputs as I
+from meterlake.plans.tables import flagged_from
 
 
 def _plan(df) -> str:
@@ -74,3 +75,8 @@ def test_returned_flags_take_one_shuffle(spark, small_dir):
     cleaned = clean_trips(reconciled_trips(I.read_inputs(spark, small_dir).raw))
     plan = _plan(flag_trips(cleaned))
     assert plan.count("Exchange") == _plan(cleaned).count("Exchange") + 1 and "Join" not in plan
+
+
+def test_trips_are_cleaned_and_flagged_in_one_shuffle(spark, small_dir):
+    plan = _plan(flagged_from(I.read_inputs(spark, small_dir).raw))
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(tpep_pickup_datetime") == 1
