@@ -11,6 +11,7 @@ import pytest
 from meterlake.operators.arrivals import corrected_trip_overcount, reversal_lag_report
 from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.file_gate import file_checks
+from meterlake.operators.flagging import flag_trips, may_be_reversed
 from meterlake.operators.rides import peak_trips_in_progress_by_day
 from meterlake.operators.staging import reconciled_trips, stage_trips
 from meterlake.plans.inputs import TripInputs, code_parents
@@ -39,6 +40,14 @@ def test_reversals_by_lag(spark):
     assert sorted(tuple(r) for r in found) == [(0, 1, 0), (1, 1, 0), (2, 1, 1)]
 
 
+def test_reversals_are_found_among_flagged_trips(spark):
+    paid, unzoned = ride(2), ride(3, PULocationID=None)
+    raw = raw_frame(spark, [paid, {**negated(paid), "file_month": FEB}, unzoned, negated(unzoned), ride(4), ride(5)])
+    pairs = flag_trips(clean_trips(reconciled_trips(raw))).where(may_be_reversed())
+    assert pairs.count() == 4
+    assert sorted(r.files_after_charge for r in reversal_lag_report(pairs, raw).collect()) == [0, 1]
+
+
 def test_corrected_totals(spark):
     first, tied, recharged = ride(2, total_amount=10.0), ride(3, total_amount=20.0), ride(4, total_amount=30.0)
     rows = [
