@@ -93,3 +93,18 @@ def test_a_refresh_that_stops_must_be_run_again(table, spark, monkeypatch):
         _put(table, [("b", D1, 1)])
     table.overwrite(rows)
     assert _rows(table) == [("a", D1, 1)]
+
+
+def test_rows_are_written_without_sorting_them_by_date(table, spark):
+    rows = spark.createDataFrame([("a", D2, 1), ("b", D1, 1), ("c", D2, 1)], SCHEMA)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    store = spark._jsparkSession.sharedState().statusStore()
+    first = store.executionsCount()
+    table.overwrite(rows.coalesce(1), together=True)
+    table.replace_dates(rows.coalesce(1), [], "again", together=True)
+    done = store.executionsList()
+    plans = [done.apply(i).physicalPlanDescription() for i in range(first, done.size())]
+    writes = [p for p in plans if "WriteFiles" in p and "_date" in p]
+    assert len(writes) == 3 and not any("Sort" in p for p in writes)
+    assert _rows(table) == [("a", D2, 1), ("b", D1, 1), ("c", D2, 1)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
