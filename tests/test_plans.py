@@ -16,6 +16,7 @@ from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.flagging import flag_trips
 from meterlake.operators.staging import reconciled_trips
 from meterlake.plans import inputs as I
+from meterlake.plans import tables
 from meterlake.plans.tables import flagged_from
 
 
@@ -80,3 +81,11 @@ def test_returned_flags_take_one_shuffle(spark, small_dir):
 def test_trips_are_cleaned_and_flagged_in_one_shuffle(spark, small_dir):
     plan = _plan(flagged_from(I.read_inputs(spark, small_dir).raw))
     assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(tpep_pickup_datetime") == 1
+
+
+def test_a_repair_compares_with_trips_cleaned_in_one_shuffle(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(tables, "differing_dates", lambda stored, wanted: plans.append(_plan(wanted)) or [])
+    tables.repair_drift(tables.new_store(spark), I.read_inputs(spark, small_dir))
+    cleaned = plans[0]
+    assert cleaned.count("Exchange") == cleaned.count("Exchange rangepartitioning(tpep_pickup_datetime") == 1
