@@ -207,3 +207,39 @@ def test_a_load_after_a_refresh_takes_new_files_only(spark):
     for table in (store.cleaned, store.fact):
         windows = table.runs()
         assert windows["2025-02-01"] is None and windows["2025-03-01"] == dt.datetime(2025, 1, 24, 10)
+
+
+def test_monthly_loads_write_each_date_once_from_raw_rows(spark, monkeypatch):
+    written, write = [], DatedTable._write
+
+    def noted(table, df, path, *args):
+        written.append((path.removeprefix(table.path), {f.rsplit("/", 1)[0] for f in df.inputFiles() if table.path in f}))
+        write(table, df, path, *args)
+
+    monkeypatch.setattr(DatedTable, "_write", noted)
+    load_incremental(new_store(spark), _inputs(spark, FEB_ROWS + MAR_ROWS))
+    # Two months in two tables: nothing is staged, and no table reads its own rows.
+    assert written == [("/rows", set())] * 4
+
+
+def test_stored_trips_without_a_raw_file_stay(spark):
+    store = load_incremental(new_store(spark), _inputs(spark, FEB_ROWS))
+    load_incremental(store, _inputs(spark, MAR_ROWS))
+    for table in (store.cleaned, store.fact):
+        assert {40.0, 41.0, 50.0, -50.0} <= {float(r.total_amount) for r in table.read().collect()}
+
+
+def test_a_stopped_load_must_be_repeated_before_others(spark, monkeypatch):
+    inputs = _inputs(spark, FEB_ROWS + MAR_ROWS)
+    store = load_incremental(new_store(spark), _inputs(spark, FEB_ROWS))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DatedTable, "_replace", stop)
+        with pytest.raises(InterruptedError):
+            load_incremental(store, inputs)
+    with pytest.raises(RuntimeError, match="2025-03-01 .* run it again"):
+        repair_drift(store, inputs)
+    assert as_rows(load_incremental(store, inputs).fact.read()) == as_rows(load_incremental(new_store(spark), inputs).fact.read())
